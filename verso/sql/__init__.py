@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLES: dict[str, str] = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
