@@ -26,11 +26,28 @@ NOT_FOUND = "NOT_FOUND"
 
 
 class Ancestry:
-    """Binary-lifting index over the parent links of ``commits`` (one row per commit_sha)."""
+    """Binary-lifting index over the parent links of ``commits`` (one row per commit_sha).
 
-    def __init__(self, commits: DataFrame):
+    ``anchors`` (a DataFrame with ``head_sha``) names the heads whose chains are expanded once
+    and shared; by default every ref head and every pull request head and base. A commit on
+    one of those chains has as its history a suffix of that chain, so it needs no further
+    rounds; only heads outside every anchored chain are expanded separately.
+    """
+
+    def __init__(self, commits: DataFrame, anchors: DataFrame | None = None):
         self.nodes = commits.select("commit_sha", "repo", "parent_sha", "generation")
+        self._anchors = anchors
         self._levels: list[DataFrame] | None = None
+        self._closure: DataFrame | None = None
+
+    @classmethod
+    def of(cls, h: History) -> "Ancestry":
+        anchors = (
+            h.refs.select("head_sha")
+            .unionByName(h.pull_requests.select("head_sha"))
+            .unionByName(h.pull_requests.select(F.col("base_sha").alias("head_sha")))
+        )
+        return cls(h.commits, anchors)
 
     @property
     def levels(self) -> list[DataFrame]:
@@ -42,13 +59,14 @@ class Ancestry:
                 .join(ids, "a")
                 .select("c", "a")
             )
-            levels = [cut(step)]
+            levels = [cut(step.repartition("c"))]
             while True:
                 last = levels[-1]
                 nxt = cut(
                     last.alias("x")
                     .join(last.alias("y"), F.col("x.a") == F.col("y.c"))
                     .select(F.col("x.c").alias("c"), F.col("y.a").alias("a"))
+                    .repartition("c")
                 )
                 if nxt.isEmpty():
                     break
@@ -56,11 +74,8 @@ class Ancestry:
             self._levels = levels
         return self._levels
 
-    def reach(self, heads: DataFrame) -> DataFrame:
-        """(head_sha, commit_sha, distance) for every commit on the chain of each distinct head.
-
-        ``heads`` has a column ``head_sha``; heads missing from the commits give no rows.
-        """
+    def expand(self, heads: DataFrame) -> DataFrame:
+        """(head_sha, commit_sha, distance) by binary expansion, one round per level."""
         start = (
             heads.select("head_sha")
             .distinct()
@@ -73,9 +88,43 @@ class Ancestry:
             moved = acc.join(jump, acc.commit_sha == jump.c).select(
                 "head_sha", F.col("a").alias("commit_sha"), (F.col("distance") + (1 << k)).alias("distance")
             )
-            acc = cut(acc.unionByName(moved))
+            acc = cut(acc.unionByName(moved).repartition("commit_sha"))
         return acc
 
+    @property
+    def closure(self) -> DataFrame | None:
+        if self._closure is None and self._anchors is not None:
+            self._closure = self.expand(self._anchors)
+        return self._closure
+
+    def reach(self, heads: DataFrame) -> DataFrame:
+        """(head_sha, commit_sha, distance) for every commit on the chain of each distinct head.
+
+        ``heads`` has a column ``head_sha``; heads missing from the commits give no rows.
+        """
+        wanted = heads.select("head_sha").where(F.col("head_sha").isNotNull()).distinct()
+        if self.closure is None:
+            return self.expand(wanted)
+        cl = self.closure
+        # For each wanted head on an anchored chain: one anchor holding it and its offset there.
+        placed = (
+            cl.join(wanted.select(F.col("head_sha").alias("commit_sha")), "commit_sha", "left_semi")
+            .groupBy("commit_sha")
+            .agg(F.min_by(F.struct(F.col("head_sha").alias("anchor"), F.col("distance").alias("d0")), "head_sha").alias("p"))
+            .select(F.col("commit_sha").alias("head_sha"), "p.anchor", "p.d0")
+        )
+        covered = (
+            placed.join(cl.withColumnRenamed("head_sha", "anchor"), "anchor")
+            .where(F.col("distance") >= F.col("d0"))
+            .select("head_sha", "commit_sha", (F.col("distance") - F.col("d0")).alias("distance"))
+        )
+        rest = wanted.join(placed.select("head_sha"), "head_sha", "left_anti").join(
+            self.nodes.select(F.col("commit_sha").alias("head_sha")), "head_sha", "left_semi"
+        )
+        if rest.isEmpty():
+            return covered
+        return covered.unionByName(self.expand(rest))
+
     def roots(self) -> DataFrame:
         """(commit_sha, computed, root_sha): chain length and last commit reached from each commit."""
         acc = self.nodes.select(
@@ -88,7 +137,7 @@ class Ancestry:
                     "commit_sha",
                     F.coalesce(F.col("a"), F.col("at")).alias("at"),
                     (F.col("computed") + F.when(F.col("a").isNotNull(), F.lit(1 << k)).otherwise(0)).alias("computed"),
-                )
+                ).repartition("at")
             )
         return acc.withColumnRenamed("at", "root_sha")
 
@@ -120,7 +169,7 @@ def tree_at(h: History, anc: Ancestry, heads: DataFrame, with_size: bool = True)
 
 def snapshot(h: History, anc: Ancestry | None = None, refs: DataFrame | None = None) -> DataFrame:
     """The live tree at the head of every ref: (repo, ref, path, mode, blob_sha, size, commit_sha)."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     refs = h.refs if refs is None else refs
     tree = tree_at(h, anc, refs.select("head_sha"))
     return refs.select("repo", "ref", "head_sha").join(tree, "head_sha").select(
@@ -218,7 +267,7 @@ def _dir_keys(path_col: str) -> F.Column:
 
 def list_dir(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> DataFrame:
     """Direct children of each looked-up directory at its ref; NOT_FOUND when there are none."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     lk = _with_head(h, lookups.select("lookup_id", "repo", "ref", "path"))
     tree = tree_at(h, anc, lk.where(F.col("head_sha").isNotNull()))
     # Each live file appears under every directory that contains it, with the child name there.
@@ -277,7 +326,7 @@ def list_dir(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> Dat
 
 def read_files(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> DataFrame:
     """Whether each requested file exists at its ref, with its UTF-8 content and blob hash."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     lk = _with_head(h, lookups.select("lookup_id", "repo", "ref", "path"))
     tree = tree_at(h, anc, lk.where(F.col("head_sha").isNotNull()), with_size=False)
     files = lk.join(tree.select("head_sha", "path", "blob_sha"), ["head_sha", "path"]).select("lookup_id", "blob_sha")
@@ -311,7 +360,7 @@ def read_files(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> D
 
 def last_commit(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> DataFrame:
     """The latest commit in each ref's history that changed the path or anything beneath it."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     lk = _with_head(h, lookups.select("lookup_id", "repo", "ref", "path"))
     vis = visible_changes(h, anc, lk.where(F.col("head_sha").isNotNull()))
     touched = vis.select(
@@ -346,7 +395,7 @@ def last_commit(h: History, lookups: DataFrame, anc: Ancestry | None = None) ->
 
 def ref_reachability(h: History, anc: Ancestry | None = None) -> DataFrame:
     """(repo, ref, commit_sha, distance) for every commit on the chain of every ref head."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     reach = anc.reach(h.refs.select("head_sha"))
     return h.refs.select("repo", "ref", "head_sha").join(reach, "head_sha").select(
         "repo", "ref", "commit_sha", "distance"
@@ -355,7 +404,7 @@ def ref_reachability(h: History, anc: Ancestry | None = None) -> DataFrame:
 
 def file_history(h: History, anc: Ancestry | None = None) -> DataFrame:
     """Every change along each default branch, classified against the path's state just before."""
-    anc = anc or Ancestry(h.commits)
+    anc = anc or Ancestry.of(h)
     heads = default_heads(h)
     vis = visible_changes(h, anc, heads.select("head_sha"))
     w = Window.partitionBy("head_sha", "path").orderBy(F.col("generation"), -F.col("distance"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, catalog_analytics, history, payloads, publishing, repo_analytics
+from ..operators import catalog, catalog_analytics, history, payloads, publishing, repo_analytics, writes
 from ..session import fresh_dir
 from ..sources.tables import KEYS, History, read_raw, read_table
 
@@ -44,7 +44,7 @@ def _ok_urls(resolved: DataFrame) -> DataFrame:
 
 def _history(spark: SparkSession, d: str) -> tuple[History, history.Ancestry]:
     h = History.load(spark, d)
-    return h, history.Ancestry(h.commits)
+    return h, history.Ancestry.of(h)
 
 
 def _lookups(spark: SparkSession, d: str, kind: str | None = None) -> DataFrame:
@@ -415,3 +415,93 @@ def approx_blob_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def heavy_paths_approx(spark: SparkSession, d: str) -> DataFrame:
     return repo_analytics.heavy_paths(read_table(spark, d, "file_changes"))
+
+
+# Writes: each returns one outcome per request and writes the new history, refs last.
+
+def _write_requests(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "write_requests")
+
+
+def _publish(new_h: History, result: DataFrame, name: str) -> DataFrame:
+    """Write the per-request results, then the new history with refs last; return the results."""
+    base = fresh_dir(result.sparkSession, name)
+    result.write.mode("overwrite").parquet(f"{base}/results")
+    new_h.write(f"{base}/history")
+    return result.sparkSession.read.parquet(f"{base}/results").select(*result.columns)
+
+
+def stage_blobs(spark: SparkSession, d: str) -> DataFrame:
+    h = History.load(spark, d)
+    entries = writes.file_entries(_write_requests(spark, d).where(F.col("action").isin(*writes.FILE_ACTIONS)))
+    new = writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content"))
+    base = fresh_dir(spark, "stage_blobs")
+    new.write.mode("overwrite").parquet(f"{base}/new_blobs")
+    staged = spark.read.parquet(f"{base}/new_blobs")
+    h.replace(blobs=h.blobs.unionByName(staged.select("blob_sha", "size", "content"))).blobs.write.mode("overwrite").parquet(
+        f"{base}/blobs.parquet"
+    )
+    return staged.select("blob_sha", "size")
+
+
+def apply_changes(spark: SparkSession, d: str) -> DataFrame:
+    h, anc = _history(spark, d)
+    return writes.apply_changes(h, anc, _write_requests(spark, d))
+
+
+def _file_job(spark: SparkSession, d: str, action: str, columns: list[str]) -> DataFrame:
+    h, anc = _history(spark, d)
+    new_h, result = writes.write_files(h, anc, _write_requests(spark, d), action)
+    return _publish(new_h, result.select(*columns), action)
+
+
+def commit_changes(spark: SparkSession, d: str) -> DataFrame:
+    return _file_job(spark, d, "commit_files", ["request_id", "status", "changed", "commit_sha"])
+
+
+def create_files(spark: SparkSession, d: str) -> DataFrame:
+    return _file_job(spark, d, "create_file", ["request_id", "status", "blob_sha", "commit_sha"])
+
+
+def update_files(spark: SparkSession, d: str) -> DataFrame:
+    return _file_job(spark, d, "update_file", ["request_id", "status", "blob_sha", "commit_sha"])
+
+
+def delete_files(spark: SparkSession, d: str) -> DataFrame:
+    return _file_job(spark, d, "delete_file", ["request_id", "status", "commit_sha"])
+
+
+def create_branches(spark: SparkSession, d: str) -> DataFrame:
+    new_h, result = writes.create_branches(History.load(spark, d), _write_requests(spark, d))
+    return _publish(new_h, result, "create_branch")
+
+
+def delete_branches(spark: SparkSession, d: str) -> DataFrame:
+    new_h, result = writes.delete_branches(History.load(spark, d), _write_requests(spark, d))
+    return _publish(new_h, result, "delete_branch")
+
+
+def open_pull_requests(spark: SparkSession, d: str) -> DataFrame:
+    new_h, result = writes.open_pull_requests(History.load(spark, d), _write_requests(spark, d))
+    return _publish(new_h, result, "open_pull_request")
+
+
+def apply_write_requests(spark: SparkSession, d: str) -> DataFrame:
+    h, anc = _history(spark, d)
+    requests = _write_requests(spark, d)
+    new_h, result = writes.apply_write_requests(h, anc, requests)
+    out = _publish(new_h, result, "write_batch")
+    _persist(requests.join(out.where(F.col("status") != "OK").select("request_id", "status"), "request_id"), "rejected_requests")
+    return out
+
+
+def request_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    return writes.request_conflicts(_write_requests(spark, d))
+
+
+def validate_write_requests(spark: SparkSession, d: str) -> DataFrame:
+    requests = _write_requests(spark, d)
+    checked = writes.validate_write_requests(requests)
+    _persist(requests.join(checked.where("valid"), "request_id", "left_semi"), "valid_requests")
+    _persist(requests.join(checked.where(~F.col("valid")).select("request_id", "problem"), "request_id"), "request_quarantine")
+    return checked
