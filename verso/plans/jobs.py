@@ -505,3 +505,34 @@ def validate_write_requests(spark: SparkSession, d: str) -> DataFrame:
     _persist(requests.join(checked.where("valid"), "request_id", "left_semi"), "valid_requests")
     _persist(requests.join(checked.where(~F.col("valid")).select("request_id", "problem"), "request_id"), "request_quarantine")
     return checked
+
+
+# Publishing.
+
+def _ingest_inputs(spark: SparkSession, d: str):
+    h, anc = _history(spark, d)
+    return h, anc, _responses(spark, d), read_raw(spark, d, "data_payloads"), read_table(spark, d, "ingest_targets")
+
+
+def ingest(spark: SparkSession, d: str) -> DataFrame:
+    from .ingest import ingest as run
+
+    h, anc, responses, payload_rows, targets = _ingest_inputs(spark, d)
+    new_h, result = run(h, anc, responses, payload_rows, targets)
+    _persist(result.where(~F.col("status").isin("PUBLISHED", "UP_TO_DATE")), "ingest_quarantine")
+    return _publish(new_h, result, "ingest")
+
+
+def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
+    from .ingest import publish_datasets as run
+
+    new_h, result = run(*_ingest_inputs(spark, d))
+    return _publish(new_h, result, "publish_datasets")
+
+
+def materialize_current_files(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the live files of every branch into a stored table (a new one for this run)."""
+    from ..streaming.jobs import materialize_current_files as merge
+
+    h, anc = _history(spark, d)
+    return merge(h, anc, fresh_dir(spark, "current_files"))
