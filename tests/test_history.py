@@ -8,30 +8,15 @@ import pytest
 
 from verso.operators import history as H
 from verso.operators import repo_analytics as A
+from verso.operators.oracles import ORACLES
 from verso.sources.tables import History
 
-SNAPSHOT_SQL = """
-with recursive reach(repo, ref, commit_sha, distance) as (
-  select r.repo, r.ref, c.commit_sha, 0 from refs r join commits c on c.commit_sha = r.head_sha
-  union all
-  select reach.repo, reach.ref, p.commit_sha, reach.distance + 1
-  from reach join commits c on c.commit_sha = reach.commit_sha join commits p on p.commit_sha = c.parent_sha
-),
-vis as (
-  select reach.repo, reach.ref, f.path, f.mode, f.blob_sha, f.commit_sha, c.generation, reach.distance
-  from reach join file_changes f on f.commit_sha = reach.commit_sha join commits c on c.commit_sha = f.commit_sha
-),
-dec as (select *, row_number() over (partition by repo, ref, path order by generation desc, distance) rn from vis)
-select d.repo, d.ref, d.path, d.mode, d.blob_sha, b.size, d.commit_sha
-from dec d left join (select distinct blob_sha, size from blobs) b using (blob_sha)
-where rn = 1 and d.blob_sha is not null
-"""
 
 
 def _duck(folder):
     con = duckdb.connect()
     for t in ("refs", "commits", "file_changes", "blobs"):
-        con.execute(f"create view {t} as select distinct * from '{folder}/{t}.parquet'")
+        con.execute(f"create view {t} as select * from '{folder}/{t}.parquet'")
     return con
 
 
@@ -40,7 +25,7 @@ def test_snapshot_matches_recursive_walk(spark, which, request):
     folder = request.getfixturevalue(which)
     h = History.load(spark, folder)
     got = sorted(tuple(r) for r in H.snapshot(h).collect())
-    want = sorted(tuple(r) for r in _duck(folder).execute(SNAPSHOT_SQL).fetchall())
+    want = sorted(tuple(r) for r in _duck(folder).execute(ORACLES["snapshot"]).fetchall())
     assert got == want
 
 
