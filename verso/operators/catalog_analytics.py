@@ -145,3 +145,39 @@ def resource_format_profile(responses: DataFrame) -> DataFrame:
             F.count_if("csv").alias("csv_exact"),
         )
     )
+
+
+def poll_schedule_forecast(resolved: DataFrame) -> DataFrame:
+    """Forecast each catalog's next version from the median gap between its past versions.
+
+    A version is first seen at its earliest OK response. With two or more versions the next is
+    expected one median gap after the latest; ``next_poll_at`` is that time, or the last poll when
+    the forecast has already passed, so overdue catalogs are polled at once. Catalogs with fewer
+    than two versions get no forecast.
+    """
+    versions = version_first_seen(resolved)
+    w = Window.partitionBy("source_url").orderBy("first_seen", "published_date", "download_url")
+    gaps = versions.withColumn(
+        "gap",
+        F.unix_micros(F.col("first_seen").cast("timestamp")) - F.unix_micros(F.lag("first_seen").over(w).cast("timestamp")),
+    )
+    per = gaps.groupBy("source_url").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max("first_seen").alias("last_version_at"),
+        (F.percentile_approx("gap", 0.5, 10_000) / 1_000_000).cast("long").alias("median_gap_seconds"),
+    )
+    polls = resolved.groupBy("source_url").agg(F.max("fetched_at").alias("last_polled_at"), F.count(F.lit(1)).alias("polls"))
+    expected = F.when(
+        F.col("median_gap_seconds").isNotNull(),
+        F.col("last_version_at") + F.make_dt_interval(secs=F.col("median_gap_seconds").cast("decimal(18,6)")),
+    )
+    return polls.join(per, "source_url", "left").select(
+        "source_url",
+        "polls",
+        F.coalesce("versions", F.lit(0).cast("long")).alias("versions"),
+        "last_version_at",
+        "median_gap_seconds",
+        expected.alias("expected_next_at"),
+        F.when(expected.isNotNull(), F.greatest(expected, F.col("last_polled_at"))).alias("next_poll_at"),
+        "last_polled_at",
+    )

@@ -536,3 +536,7 @@ def materialize_current_files(spark: SparkSession, d: str) -> DataFrame:
 
     h, anc = _history(spark, d)
     return merge(h, anc, fresh_dir(spark, "current_files"))
+
+
+def poll_schedule_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return catalog_analytics.poll_schedule_forecast(_resolved(spark, d))
