@@ -10,7 +10,7 @@ import pytest
 from verso.operators import catalog
 from verso.sources.tables import SCHEMAS, read_table
 
-from .reference_models import resolve, date_ok
+from .python_models import resolve, date_ok
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -26,7 +26,7 @@ def _res(*items):
     return json.dumps({"help": "x", "success": True, "result": {"resources": list(items)}})
 
 
-def test_reference_cases(spark):
+def test_documented_cases(spark):
     one_csv = _res(
         {"url": "https://files.example/a.json"},
         {"url": "https://files.example/b.csv", "data_last_updated": "2020-11-24"},
