@@ -5,8 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from verso.llm.decontamination import benchmark_matches
 from verso.llm.exact_dedup import exact_duplicates as _exact_duplicates
+from verso.llm.language_id import fold, identify, train
+from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
 from verso.llm.token_files import document_index, write_token_files
 from verso.llm.tokens import tokenizer_json
@@ -34,3 +38,26 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     return pack_documents(documents(spark, tables_dir), tokenizer_json("byte_bpe_50k.json"), END_ID)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat ten consecutive words of a benchmark item."""
+    found = benchmark_matches(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of training."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that ten or more sites share."""
+    return drop_boilerplate(documents(spark, tables_dir))
