@@ -20,12 +20,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     """One row per non-blank line: document, site, hash of its longest line, position and hash of the line."""
     lines = F.split("text", "\n", -1)
     longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h"))))
+    # A select of its own, so that the longest line is found once per document and not per line.
+    whole = docs.where("text IS NOT NULL").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("site"), longest["h"].alias("body"), lines.alias("lines")
+    )
     return (
-        docs.where("text IS NOT NULL")
-        .select("doc_id", F.coalesce("source", F.lit("")).alias("site"), longest["h"].alias("body"),
-                F.posexplode(F.transform(lines, lambda x: F.trim(x))).alias("at", "line"))
+        whole.select("doc_id", "site", "body", F.posexplode("lines").alias("at", "line"))
+        .withColumn("line", F.trim("line"))
         .where("line <> ''")
-        .select("doc_id", "site", "body", "at", F.xxhash64("line").alias("line"))
+        .withColumn("line", F.xxhash64("line"))
     )
 
 

@@ -12,6 +12,7 @@ from verso.llm.exact_dedup import exact_duplicates as _exact_duplicates
 from verso.llm.language_id import fold, identify, train
 from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
+from verso.llm.passage_dedup import drop_repeated_passages
 from verso.llm.token_files import document_index, write_token_files
 from verso.llm.tokens import tokenizer_json
 from verso.session import checkpoint_dir
@@ -61,3 +62,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that ten or more sites share."""
     return drop_boilerplate(documents(spark, tables_dir))
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of twenty or more words that occur earlier."""
+    found = drop_repeated_passages(documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
