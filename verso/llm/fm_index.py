@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffix array by prefix doubling. The last symbol must be smaller than all others."""
+def suffix_order(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Suffix array by prefix doubling. The last symbol must be smaller than all others.
+
+    With ``depth``, suffixes need only be in order by that many symbols.
+    """
     n = len(symbols)
     rank, span = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
     while True:
@@ -17,7 +20,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         new = np.append(0, np.cumsum(np.diff(key[order]) != 0))
         rank[order] = new
         span *= 2
-        if new[-1] == n - 1 or span > n:
+        if new[-1] == n - 1 or span > n or depth and span >= depth:
             return order
 
 
@@ -68,6 +71,20 @@ class WaveletMatrix:
             at = np.where(one, bits.zeros + ones, at - ones)
         return out
 
+    def symbols_within(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct symbol of every range [low, high), with its ranks at both ends.
+
+        All ranges are split level by level; a side without symbols ends there.
+        """
+        symbol = start = np.zeros(len(low), dtype=np.int64)
+        for bit, bits in self._levels:
+            base, a, b = bits.rank(start), bits.rank(low), bits.rank(high)
+            zero, one = np.flatnonzero(b - a < high - low), np.flatnonzero(a < b)
+            split = lambda x, ones: np.concatenate([(x - ones)[zero], (bits.zeros + ones)[one]])
+            low, high, start = split(low, a), split(high, b), split(start, base)
+            symbol = np.concatenate([symbol[zero], symbol[one] | 1 << bit])
+        return symbol, low - start, high - start
+
 
 class FMIndex:
     """Index of a sequence of symbols above 0; finds every occurrence of a phrase."""

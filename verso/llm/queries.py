@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verso.llm.byte_dedup import drop_repeated_bytes
 from verso.llm.decontamination import benchmark_matches
 from verso.llm.exact_dedup import exact_duplicates as _exact_duplicates
 from verso.llm.language_id import fold, identify, train
@@ -68,3 +69,9 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of twenty or more words that occur earlier."""
     found = drop_repeated_passages(documents(spark, tables_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without strings of a hundred or more bytes that occur earlier."""
+    found = drop_repeated_bytes(documents(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
