@@ -14,6 +14,7 @@ from verso.llm.language_id import fold, identify, train
 from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
 from verso.llm.passage_dedup import drop_repeated_passages
+from verso.llm.shingle_join import near_duplicates
 from verso.llm.token_files import document_index, write_token_files
 from verso.llm.tokens import tokenizer_json
 from verso.session import checkpoint_dir
@@ -75,3 +76,8 @@ def byte_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without strings of a hundred or more bytes that occur earlier."""
     found = drop_repeated_bytes(documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates(documents(spark, tables_dir))
