@@ -11,6 +11,7 @@ from verso.llm.byte_dedup import drop_repeated_bytes
 from verso.llm.decontamination import benchmark_matches
 from verso.llm.exact_dedup import exact_duplicates as _exact_duplicates
 from verso.llm.language_id import fold, identify, train
+from verso.llm.language_model import score_documents
 from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
 from verso.llm.passage_dedup import drop_repeated_passages
@@ -81,3 +82,13 @@ def byte_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(documents(spark, tables_dir))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out of training."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(F.col("doc_id"), 7) == 2
+    found = score_documents(docs, docs.where(~held_out))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
