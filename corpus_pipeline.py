@@ -16,6 +16,7 @@ from verso.llm.decontamination import benchmark_matches
 from verso.llm.language_id import UNKNOWN, identify, train
 from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
+from verso.llm.shingle_join import near_duplicates
 from verso.llm.tokens import tokenizer_json
 from verso.session import checkpoint_dir
 
@@ -34,9 +35,30 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.join(cleaned, "doc_id").withColumn("text", F.col("cleaned")).select(*docs.columns)
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The first document of each group of near duplicates."""
+    first = near_duplicates(docs).where("component_id = doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that do not repeat a benchmark item for ten or more words."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    clean = benchmark_matches(docs, benchmark).where("n_hit < 10")
+    return docs.join(clean, "doc_id", "left_semi")
+
+
+def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 1024 tokens."""
+    return pack_documents(docs, tokenizer_json("byte_bpe_50k.json"), END_ID)
+
+
 STAGES = [
     ("language", keep_known_languages),
     ("boilerplate", remove_boilerplate),
+    ("near copies", keep_one_of_near_copies),
+    ("contamination", drop_contaminated),
+    ("packing", pack),
 ]
 
 
@@ -45,6 +67,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, out, tables_dir).write.parquet(f"{folder}/{name}")
-        out = spark.read.parquet(f"{folder}/{name}")
+        stage(spark, out, tables_dir).write.parquet(f"{folder}/{name.replace(' ', '-')}")
+        out = spark.read.parquet(f"{folder}/{name.replace(' ', '-')}")
     return out
