@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from verso.session import cut
 
 
-def _to_least(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node, and the node, to its least neighbour."""
-    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _larger_to_least(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on the least of its neighbours and itself."""
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    moved = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    own = least.where("low < a").select("a", F.col("low").alias("b"))
-    return moved.unionAll(own).where("a <> b").distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _smaller_to_least(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the least of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    smaller = links.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return smaller.unionAll(least.select("a", F.col("low").alias("b"))).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
         chained = links.join(links.select(F.col("a").alias("b")), "b", "left_semi").select("a")
         if crowded.unionAll(chained).isEmpty():
             break
-        links = cut(_to_least(links))
+        links = cut(_smaller_to_least(_larger_to_least(links)))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         links.select("b", F.col("b").alias("component")).distinct()
     )
