@@ -16,6 +16,7 @@ from verso.llm.arrays import Texts, blocks
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 UNKNOWN = "und"
+TASKS = 16  # that count the training sample; each sends one row per language to the driver
 
 
 @lru_cache(maxsize=1)
@@ -109,7 +110,7 @@ def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.1) -
 
     counts: dict[str, np.ndarray] = {}
     docs: dict[str, int] = {}
-    for row in usable.repartition(16, "doc_id").mapInArrow(count, "lang string, docs long, counts binary").collect():
+    for row in usable.repartition(TASKS).mapInArrow(count, "lang string, docs long, counts binary").collect():
         counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], "<i8")
         docs[row["lang"]] = docs.get(row["lang"], 0) + row["docs"]
     languages = sorted(counts)
