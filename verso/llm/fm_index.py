@@ -10,18 +10,19 @@ def suffix_order(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 
     With ``depth``, suffixes need only be in order by that many symbols.
     """
-    n = len(symbols)
-    rank, span = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    n, key, span = len(symbols), symbols.astype(np.int64), 1
+    base = int(key.max()) + 2
+    while base * base < 1 << 62 and span < n:  # several symbols fit into one sort key
+        key = key * base + np.append(key[span:] + 1, np.zeros(span, np.int64))
+        base, span = base * base + base, span * 2
     while True:
-        follow = np.zeros(n, dtype=np.int64)
-        follow[: n - span] = rank[span:] + 1
-        key = rank * np.int64(n + 1) + follow
-        order = np.argsort(key, kind="stable")
-        new = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        rank[order] = new
-        span *= 2
-        if new[-1] == n - 1 or span > n or depth and span >= depth:
+        order = np.argsort(key)
+        rank = np.empty(n, dtype=np.int64)
+        rank[order] = np.append(0, np.cumsum(np.diff(key[order]) != 0))
+        if rank[order[-1]] == n - 1 or span > n or depth and span >= depth:
             return order
+        key = rank * np.int64(n + 1) + np.append(rank[span:] + 1, np.zeros(span, np.int64))
+        span *= 2
 
 
 class Bits:

@@ -29,7 +29,8 @@ CLASSES = FREQUENT + ENDINGS
 FEATURES = 1 << 13
 COMMON = 1 << 17  # tokens whose counts are sent to every task; the others are looked up by a join
 CHUNK = 256  # rows of weights that travel together
-EVERY = 8  # one in so many tokens is used for the gradient in a round
+STEP = 2048  # tokens handled at once
+EVERY = 16  # one in so many tokens is used for the gradient in a round
 END = np.array([0x5851F42D4C957F2D], dtype=U64)
 
 
@@ -77,14 +78,20 @@ class Model:
         rows = np.stack([before[0], before[1] ^ U64(0xABCDEF), kind[0] * U64(CLASSES + 1) + kind[1]])
         return (mix(rows) % U64(FEATURES)).astype(np.int64)
 
-    def log_classes(self, features: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        """Natural log-probabilities of all classes for each column of ``features``."""
-        weights = self.weights if weights is None else weights
-        total = weights[features[0]] + self.bias
+    def exponents(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Unnormalised log-probabilities of all classes for each column of ``features``."""
+        total = np.take(weights, features[0], axis=0)
         for row in features[1:]:
-            total += weights[row]
-        total -= total.max(axis=1, keepdims=True)
-        return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+            total += np.take(weights, row, axis=0)
+        total += self.bias
+        np.clip(total, -60, 60, out=total)  # keeps exp() finite without a maximum per row
+        return total
+
+    def log_class(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Natural log-probability of the given class for each column of ``features``."""
+        total = self.exponents(features, self.weights)
+        true = total[np.arange(len(classes)), classes]
+        return true - np.log(np.exp(total, out=total) @ np.ones(CLASSES, dtype=np.float32))
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -133,9 +140,10 @@ def _descend(model: Model, weights: np.ndarray, seen: np.ndarray, squares: np.nd
     classes = model.classes(*model.look_up(found), ending)
     features = model.features(found, classes, first)[:, turn::EVERY]
     target = classes[turn::EVERY]
-    for a in range(0, len(target), 4096):
-        rows, y = features[:, a : a + 4096], target[a : a + 4096]
-        slope = np.exp(model.log_classes(rows, weights))
+    for a in range(0, len(target), STEP):
+        rows, y = features[:, a : a + STEP], target[a : a + STEP]
+        slope = np.exp(model.exponents(rows, weights))
+        slope /= slope.sum(axis=1, keepdims=True)
         slope[np.arange(len(y)), y] -= 1
         for row in rows:
             order = np.argsort(row, kind="stable")
@@ -208,10 +216,9 @@ def score_documents(docs: DataFrame, training: DataFrame, rounds: int = 2) -> Da
             classes = model.classes(at, common, ending)
             features = model.features(found, classes, first)
             chosen = np.empty(len(found))
-            for a in range(0, len(found), 8192):
-                part = slice(a, a + 8192)
-                logs = model.log_classes(features[:, part])
-                chosen[part] = logs[np.arange(len(logs)), classes[part]]
+            for a in range(0, len(found), STEP):
+                part = slice(a, a + STEP)
+                chosen[part] = model.log_class(features[:, part], classes[part])
             known = np.where(common, log_count[at], 0) if len(log_count) else np.zeros(len(found))
             context = chosen / np.log(10) - model.log_total[classes]
             sums = [np.add.reduceat(x, first[:-1]) for x in (common.astype(np.int64), known, context)]
