@@ -29,22 +29,22 @@ def _res(*items):
 def test_documented_cases(spark):
     one_csv = _res(
         {"url": "https://files.example/a.json"},
-        {"url": "https://files.example/b.csv", "data_last_updated": "2020-11-24"},
+        {"url": "https://files.example/b.csv", "data_last_updated": "2031-5-6"},
         {"url": "https://files.example/c.geojson"},
     )
     no_csv = _res({"url": "https://files.example/a.json"}, {"url": "https://files.example/c.geojson"})
     two_csv = _res(
         {"url": "https://files.example/a.json"},
-        {"url": "https://files.example/b.csv", "data_last_updated": "2020-11-24"},
-        {"url": "https://files.example/d.csv", "data_last_updated": "2020-11-25", "format": ""},
+        {"url": "https://files.example/b.csv", "data_last_updated": "2031-5-6"},
+        {"url": "https://files.example/d.csv", "data_last_updated": "2031-5-7", "format": ""},
     )
     bad_date = _res(
         {"url": "https://files.example/a.json"},
-        {"url": "https://files.example/b.csv", "data_last_updated": "Nov 24, 2020"},
+        {"url": "https://files.example/b.csv", "data_last_updated": "6 May 2031"},
     )
     df = _responses(spark, [(200, one_csv), (200, no_csv), (200, two_csv), (200, bad_date), (400, "")])
     got = {r.source_url[-1]: tuple(r)[2:] for r in catalog.resolve_sources(df).collect()}
-    assert got["0"] == ("OK", "https://files.example/b.csv", "2020-11-24", 1)
+    assert got["0"] == ("OK", "https://files.example/b.csv", "2031-5-6", 1)
     assert got["1"] == ("NO_CSV", None, None, 0)
     assert got["2"] == ("MULTIPLE_CSV", None, None, 2)
     assert got["3"] == ("INVALID_DATE", None, None, 0)
@@ -73,10 +73,10 @@ def test_first_problem_wins(spark):
 @pytest.mark.parametrize(
     "value, expected",
     [
-        ("2020-11-17", True), ("2020-1-7", True), ("2020-01-7", True), ("2020-1-07", True),
-        ("11/17/2020", False), ("17 November 2020", False), (None, False), ("", False), ("2020-01", False),
-        ("2020-13-45", True), ("\t2020-11-17\t", True), ("\n2020-11-17", True), (" 2020-11-17", True),
-        ("﻿2020-11-17", True), ("2020-11-24T00:00", False), ("2020-11-17\u0085", False),
+        ("1999-12-31", True), ("0000-0-0", True), ("2031-7-09", True), ("8888-99-99", True),
+        (" \t2031-7-09\r\n", True), ("\u00a02031-7-9\u3000", True), ("\ufeff2031-7-9", True), ("2031-7-9\u0085", False),
+        ("31-07-2009", False), ("2031-07", False), ("2031-007-09", False), ("2031-7-9Z", False), ("2031 -7-9", False),
+        ("\u0662\u0660\u0663\u0661-7-9", False), ("July 2031", False), ("", False), (None, False),
     ],
 )
 def test_date_shapes(spark, value, expected):

@@ -144,6 +144,24 @@ def validate_dates(responses: DataFrame) -> DataFrame:
     )
 
 
+def rejections(responses: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """Why each rejected response was rejected, one row per resource to blame.
+
+    A bad date or a source error blames the resource that ended the walk; several CSVs blame each
+    of them. A response that is unusable as a whole, or has no CSV, gives one row without a resource.
+    """
+    d = described(responses, suffix)
+    first = F.filter("items", lambda x: x.problem.isNotNull())
+    csvs = F.filter("items", lambda x: x.is_csv)
+    blamed = F.when(F.size(first) > 0, F.slice(first, 1, 1)).when(F.size(csvs) > 1, csvs)
+    status = resolved_columns(responses, suffix).select(*RESPONSE_KEY, "status").dropDuplicates(RESPONSE_KEY)
+    rows = d.dropDuplicates(RESPONSE_KEY).select(*RESPONSE_KEY, F.explode_outer(blamed).alias("r"))
+    return rows.join(status.where(F.col("status") != OK), RESPONSE_KEY).select(
+        *RESPONSE_KEY, "status", F.col("r.pos").cast("int").alias("pos"), F.col("r.url").alias("url"),
+        F.col("r.data_last_updated").alias("date_text"),
+    )
+
+
 def resolved_columns(responses: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Row-local resolution of each response: status, download_url, published_date, csv_count."""
     d = described(responses, suffix)
@@ -206,8 +224,3 @@ def versioned_paths(resolved: DataFrame, targets: DataFrame) -> DataFrame:
             F.concat(F.col("data_dir"), F.lit("/"), F.col("file_name")).alias("path"),
         )
     )
-
-
-def quarantine(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split resolved responses into accepted (OK) rows and rejected rows with their status."""
-    return resolved.where(F.col("status") == OK), resolved.where(F.col("status") != OK)

@@ -314,6 +314,8 @@ def list_dir(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> Dat
             F.col("blob_sha").alias("sha"),
         )
     )
+    # A path that is itself a live file answers for the lookup, even if files lie beneath it.
+    children = children.join(itself.select("lookup_id"), "lookup_id", "left_anti")
     found = children.unionByName(itself).withColumn("status", F.lit(OK))
     missing = lk.join(found.select("lookup_id"), "lookup_id", "left_anti").select(
         "lookup_id",

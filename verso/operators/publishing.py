@@ -35,7 +35,7 @@ def detect_new_files(h: History, anc: Ancestry, versions: DataFrame) -> DataFram
     """Versioned paths that are not live on their target branch (a missing branch counts as absent)."""
     with_head = target_heads(h, versions)
     live = live_paths(h, anc, with_head)
-    return with_head.join(live, ["head_sha", "path"], "left_anti").drop("head_sha")
+    return with_head.join(live, ["head_sha", "path"], "left_anti").select(*versions.columns)
 
 
 def pending_versions(new_files: DataFrame) -> DataFrame:

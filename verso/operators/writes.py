@@ -306,7 +306,15 @@ def build_commits(h: History, accepted: DataFrame, changes: DataFrame) -> Commit
     gen = h.commits.select(F.col("commit_sha").alias("head_sha"), F.col("generation").alias("base_gen"))
     w = Window.partitionBy("repo", "branch").orderBy("ordered_at", "order_id")
     seq = accepted.join(gen, "head_sha", "left").withColumn("seq", F.row_number().over(w))
-    seq = seq.withColumn("commit_sha", commit_sha_of(F.col("repo"), F.col("branch"), F.col("head_sha"), F.col("seq"), F.col("order_id")))
+    # An id depends on all that is committed up to it: a branch recreated under an old name and
+    # written by an equal request never meets the commits of its predecessor.
+    entry = F.concat_ws("\u001f", "path", "mode", F.coalesce("blob_sha", F.lit("-")))
+    content = changes.groupBy("order_id").agg(F.sha1(F.concat_ws("\u001e", F.array_sort(F.collect_list(entry)))).alias("content"))
+    seq = seq.join(content, "order_id", "left")
+    own = F.xxhash64("seq", "content", "at", "message", "author_name", "author_email")
+    seq = seq.withColumn("past", F.bit_xor(own).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = ("repo", "branch", "head_sha", "seq", "order_id", "at", "content", "past")
+    seq = seq.withColumn("commit_sha", commit_sha_of(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in parts]))
     seq = seq.withColumn("parent_sha", F.coalesce(F.lag("commit_sha").over(w), F.col("head_sha")))
     person = F.struct(
         F.col("author_name").alias("name"), F.col("author_email").alias("email"), F.col("at").alias("date")

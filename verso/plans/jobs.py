@@ -21,8 +21,7 @@ def _persist(df: DataFrame, name: str, partition_by: str | None = None) -> DataF
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _responses(spark: SparkSession, d: str) -> DataFrame:
@@ -54,6 +53,10 @@ def _lookups(spark: SparkSession, d: str, kind: str | None = None) -> DataFrame:
 
 # Catalog side.
 
+def catalog_rejections(spark: SparkSession, d: str) -> DataFrame:
+    return catalog.rejections(_responses(spark, d))
+
+
 def scan_catalog(spark: SparkSession, d: str) -> DataFrame:
     return catalog.scan_catalog(_responses(spark, d))
 
@@ -301,9 +304,12 @@ def answer_file_lookups(spark: SparkSession, d: str) -> DataFrame:
     for kind, fn in kinds.items():
         detail = _persist(fn(lk.where(F.col("kind") == kind)), f"lookups_{kind}")
         if kind in ("list_dir", "list_branches"):
-            s = detail.groupBy("lookup_id").agg(
-                F.when(F.max(F.col("status") == "OK"), F.lit("OK")).otherwise(F.lit("NOT_FOUND")).alias("status"),
-                F.count_if(F.col("status") == "OK").alias("result_count"),
+            # From the lookups, since a repository without branches gives no detail row.
+            asked = lk.where(F.col("kind") == kind).select("lookup_id")
+            s = asked.join(detail.select("lookup_id", F.col("status").alias("found")), "lookup_id", "left")
+            s = s.groupBy("lookup_id").agg(
+                F.when(F.count_if(F.col("found") != "OK") > 0, F.lit("NOT_FOUND")).otherwise(F.lit("OK")).alias("status"),
+                F.count_if(F.col("found") == "OK").alias("result_count"),
             )
         elif kind == "read_file":
             s = detail.select("lookup_id", "status", F.when(F.col("exists"), 1).otherwise(0).cast("long").alias("result_count"))
@@ -437,10 +443,7 @@ def stage_blobs(spark: SparkSession, d: str) -> DataFrame:
     new = writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content"))
     base = fresh_dir(spark, "stage_blobs")
     new.write.mode("overwrite").parquet(f"{base}/new_blobs")
-    staged = spark.read.parquet(f"{base}/new_blobs")
-    h.replace(blobs=h.blobs.unionByName(staged.select("blob_sha", "size", "content"))).blobs.write.mode("overwrite").parquet(
-        f"{base}/blobs.parquet"
-    )
+    staged = spark.read.schema(new.schema).parquet(f"{base}/new_blobs")
     return staged.select("blob_sha", "size")
 
 
