@@ -129,7 +129,7 @@ def test_packing_keeps_every_token(docs, texts):
 
 def test_patterns_fill_sequences():
     histogram = np.zeros(1025, dtype=np.int64)
-    histogram[1:1025] = np.random.default_rng(3).integers(0, 400, 1024)
+    histogram[1:1025] = np.random.default_rng(3).integers(0, 400, 1024) * np.linspace(1.5, 0.5, 1024)
     plan = plan_sequences(histogram, 1024)
     used = np.zeros(1025, dtype=np.int64)
     for parts, times in plan:

@@ -23,6 +23,8 @@ from verso.llm.arrays import blocks, ranges
 from verso.llm.tokens import Encoder
 from verso.session import cut
 
+FITTED = 0.8  # share of the fitted repeats that is used; the rest gives best fit enough to choose from
+
 Pattern = tuple[tuple[int, ...], int]
 
 
@@ -42,9 +44,11 @@ def exact_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 400) -> np.ndarray:
     """Non-negative least squares: repeats x that bring the lengths used by ``patterns`` close to ``histogram``.
 
-    Accelerated projected gradient; a pattern's column holds how often it uses each length.
+    Accelerated projected gradient; a pattern's column holds how often it uses each length. A length
+    weighs as much as its tokens, since long pieces that are left over are the hardest to place.
     """
     size = len(histogram)
+    weight = np.arange(size) / size
 
     def used(x: np.ndarray) -> np.ndarray:
         total = sum(np.bincount(patterns[:, j], x, size) for j in range(patterns.shape[1]))
@@ -52,12 +56,11 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 400) -
         return total
 
     def gradient(x: np.ndarray) -> np.ndarray:
-        rest = used(x) - histogram
-        rest[0] = 0
+        rest = (used(x) - histogram) * weight
         return rest[patterns].sum(axis=1)
 
-    # Row sums of A^T A bound its largest eigenvalue.
-    step = 1.0 / max(float(used(np.ones(len(patterns)))[patterns].sum(axis=1).max()), 1.0)
+    # Row sums of A^T W A bound its largest eigenvalue.
+    step = 1.0 / max(float((used(np.ones(len(patterns))) * weight)[patterns].sum(axis=1).max()), 1e-9)
     x = y = np.zeros(len(patterns))
     t = 1.0
     for _ in range(steps):
@@ -79,13 +82,12 @@ def plan_sequences(histogram: np.ndarray, capacity: int) -> list[Pattern]:
         left[capacity] = 0
     patterns = exact_patterns(np.flatnonzero(left), capacity)
     if len(patterns):
-        repeats = fit_repeats(patterns, left.astype(float))
-        for i in np.argsort(-repeats, kind="stable"):
-            wanted = int(repeats[i] + 1e-6)
-            if not wanted:
-                break
+        repeats = FITTED * fit_repeats(patterns, left.astype(float))
+        # Fractions carry over to the next pattern, so that many small repeats still add up.
+        whole = np.diff(np.floor(np.cumsum(repeats) + 1e-6), prepend=0).astype(np.int64)
+        for i in np.flatnonzero(whole):
             parts = tuple(int(n) for n in patterns[i] if n)
-            fits = min(wanted, *(int(left[n]) // parts.count(n) for n in parts))
+            fits = min(int(whole[i]), *(int(left[n]) // parts.count(n) for n in parts))
             if fits:
                 plan.append((parts, fits))
                 for n in parts:
