@@ -6,8 +6,9 @@ that share a key are compared, and then only within a tile of similar set sizes:
 1. Documents with equal sets become one; the least id stands for them.
 2. Each set gets ``BANDS`` keys of ``ROWS`` min-hashes. A pair right at a similarity of 0.75 shares
    no key with probability 3e-9, and more similar pairs with less.
-3. Most links are found cheaply first: each document is compared with the least document that it
-   shares the most keys with. That joins groups of near copies without listing their pairs.
+3. Most links are found cheaply first: each document is compared with one other, the best connected
+   of those it shares keys with, and then with others outside its group. That joins near copies
+   without listing their pairs.
 4. In tiles, pairs that are still apart are tried. A bitmap per set bounds their overlap from
    above: every bit in which two bitmaps differ stands for a shingle that only one of them has.
 5. Pairs that pass are decided by intersecting the sorted sets.
@@ -157,6 +158,27 @@ def _pairs_in_tiles(members: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _one_each(shared: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+    """For each document, one document of another component to compare it with.
+
+    Every key names one of its documents: the one that meets the most others in its keys, or, after
+    the first turn, an arbitrary one. A document takes the name that most of its keys agree on.
+    """
+    if found is None:
+        members = shared.withColumn("component", F.col("id"))
+        reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
+        members = members.join(reach, "id")
+    else:
+        members = shared.join(found, "id", "left").withColumn("component", F.coalesce("found", "id"))
+        members = members.withColumn("reach", F.xxhash64("id", F.lit(turn)))
+    named = members.groupBy("key").agg(
+        F.max_by(F.struct(F.col("id").alias("other"), F.col("component").alias("there")), F.struct("reach", -F.col("id"))).alias("x")
+    )
+    pairs = members.join(named, "key").where("component <> x.there").groupBy("id", "x.other").count()
+    best = pairs.groupBy("id").agg(F.max_by("other", F.struct("count", -F.col("other"))).alias("other"))
+    return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Group documents that are linked by sharing ``percent`` % or more of their shingles.
 
@@ -173,16 +195,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     lead = signed.join(same.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
 
     keys = lead.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    groups = keys.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = cut(keys.join(groups.select("key", "least"), "key"))
-    nearest = (
-        shared.where("id <> least").groupBy("id", "least").count()
-        .groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("least"))
-    )
+    groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut(keys.join(groups, "key"))
     sets = cut(_sets(docs, shared.select(F.col("id").alias("doc_id")).distinct(), size))
-    links = cut(_linked(nearest.select(F.col("least").alias("a"), F.col("id").alias("b")), sets, percent))
-
+    links = cut(_linked(_one_each(shared, None, 0), sets, percent))
     found = components(links).withColumnRenamed("component", "found")
+    for turn in (1, 2):
+        links = links.unionAll(cut(_linked(_one_each(shared, found, turn), sets, percent)))
+        found = components(links).withColumnRenamed("component", "found")
     members = (
         shared.select("id", "key").join(found, "id", "left")
         .join(lead.select(F.col("doc_id").alias("id"), "n_shingles", "bits"), "id")
