@@ -114,10 +114,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(decide, "a long, b long")
 
 
-def _pairs_in_tiles(members: DataFrame, percent: int) -> DataFrame:
+def _pairs_in_tiles(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a key and may overlap enough.
 
-    ``members`` has ``key, id, component, n_shingles, bits``. A tile holds one key and one band of
+    ``members`` has ``key, id, component, n_shingles``, and ``bits`` the bitmap of each ``id``. A tile holds one key and one band of
     set sizes, with the next larger band as guests; sizes further apart cannot reach the threshold.
     """
     band = F.floor(F.log(F.col("n_shingles") / F.lit(1.0)) / F.log(F.lit(100.0 / percent)) + F.lit(1e-9)).cast("long")
@@ -125,7 +125,8 @@ def _pairs_in_tiles(members: DataFrame, percent: int) -> DataFrame:
     tiles = tiles.withColumn("tile", F.xxhash64("key", F.col("band") - F.col("guest")))
     # A tile matters only if it holds more than one component.
     mixed = tiles.groupBy("tile").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l <> h")
-    tiles = tiles.join(mixed, "tile", "left_semi")
+    # Bitmaps are wide, so they join only what is left to compare.
+    tiles = tiles.drop("key", "band").join(mixed, "tile", "left_semi").join(bits, "id")
     bucket = F.pmod("tile", F.lit(n_buckets(members.sparkSession))).alias("bucket")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -205,10 +206,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         found = components(links).withColumnRenamed("component", "found")
     members = (
         shared.select("id", "key").join(found, "id", "left")
-        .join(lead.select(F.col("doc_id").alias("id"), "n_shingles", "bits"), "id")
-        .select("key", "id", F.coalesce("found", "id").alias("component"), "n_shingles", "bits")
+        .join(lead.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+        .select("key", "id", F.coalesce("found", "id").alias("component"), "n_shingles")
     )
-    more = _linked(_pairs_in_tiles(members, percent), sets, percent)
+    more = _linked(_pairs_in_tiles(members, lead.select(F.col("doc_id").alias("id"), "bits"), percent), sets, percent)
     joined = components(links.unionAll(more))
     joined = same.join(joined, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", *digest).join(joined, digest, "left").select(
