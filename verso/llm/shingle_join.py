@@ -159,11 +159,16 @@ def _pairs_in_tiles(members: DataFrame, bits: DataFrame, percent: int) -> DataFr
     return rows.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
-def _one_each(shared: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
+    """Edges of the components ``found`` so far, each as a star, and ``more`` links."""
+    return found.select(F.col("id").alias("a"), F.col("found").alias("b")).unionAll(more)
+
+
+def _one_each(shared: DataFrame, found: DataFrame | None) -> DataFrame:
     """For each document, one document of another component to compare it with.
 
-    Every key names one of its documents: the one that meets the most others in its keys, or, after
-    the first turn, an arbitrary one. A document takes the name that most of its keys agree on.
+    Every key names one of its documents: the one that meets the most others in its keys, or, once
+    components are ``found``, an arbitrary one. A document takes the name that most of its keys agree on.
     """
     if found is None:
         members = shared.withColumn("component", F.col("id"))
@@ -171,7 +176,7 @@ def _one_each(shared: DataFrame, found: DataFrame | None, turn: int) -> DataFram
         members = members.join(reach, "id")
     else:
         members = shared.join(found, "id", "left").withColumn("component", F.coalesce("found", "id"))
-        members = members.withColumn("reach", F.xxhash64("id", F.lit(turn)))
+        members = members.withColumn("reach", F.xxhash64("id"))
     named = members.groupBy("key").agg(
         F.max_by(F.struct(F.col("id").alias("other"), F.col("component").alias("there")), F.struct("reach", -F.col("id"))).alias("x")
     )
@@ -199,18 +204,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut(keys.join(groups, "key"))
     sets = cut(_sets(docs, shared.select(F.col("id").alias("doc_id")).distinct(), size))
-    links = cut(_linked(_one_each(shared, None, 0), sets, percent))
-    found = components(links).withColumnRenamed("component", "found")
-    for turn in (1, 2):
-        links = links.unionAll(cut(_linked(_one_each(shared, found, turn), sets, percent)))
-        found = components(links).withColumnRenamed("component", "found")
+    found = components(_linked(_one_each(shared, None), sets, percent)).withColumnRenamed("component", "found")
+    more = _linked(_one_each(shared, found), sets, percent)
+    found = components(_joined(found, more)).withColumnRenamed("component", "found")
     members = (
         shared.select("id", "key").join(found, "id", "left")
         .join(lead.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
         .select("key", "id", F.coalesce("found", "id").alias("component"), "n_shingles")
     )
     more = _linked(_pairs_in_tiles(members, lead.select(F.col("doc_id").alias("id"), "bits"), percent), sets, percent)
-    joined = components(links.unionAll(more))
+    joined = components(_joined(found, more))
     joined = same.join(joined, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", *digest).join(joined, digest, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
