@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 LOG2_REGISTERS = 10
 ERROR = 1.04 / 2 ** (LOG2_REGISTERS / 2)
+SALTS = 32
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -53,8 +54,10 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     stays null, and a document may be left with an empty text. Returns ``doc_id, n_lines, n_removed,
     text`` for every document.
     """
-    found = boilerplate_lines(docs, min_sites).select("line")
-    removed = _lines(docs).join(found, "line").groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    # One line may stand in a third of all documents, so its occurrences are dealt over SALTS tasks.
+    found = boilerplate_lines(docs, min_sites).select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = _lines(docs).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    removed = salted.join(found, ["line", "salt"]).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("removed", i))
     return docs.select("doc_id", "text").join(removed, "doc_id", "left").select(
