@@ -7,9 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from verso.operators import catalog, payloads, writes
+from verso.operators import catalog, payloads, repo_analytics, writes
 from verso.plans.jobs import _persist
-from verso.sources.tables import SCHEMAS
+from verso.sources.tables import SCHEMAS, History
 
 AT = datetime(2031, 5, 6, 7)
 
@@ -44,6 +44,38 @@ def test_rejections_name_the_resources(spark):
     ]
 
 
+def test_numbers_keep_their_text_and_the_last_of_repeated_keys_counts(spark):
+    dates = ["1.50", "1e3", "2024.0", "-7", "true", '"1.50"', "null", '"x", "data_last_updated" : 2.50', '3.0, "data_last_updated": "y"']
+    items = ", ".join(f'{{"url": "a.csv", "data_last_updated": {d}}}' for d in dates)
+    odd_text = '{"url": "\\"data_last_updated\\": 4.50, "}'
+    body = f'{{"help": 1, "help": 2, "result": {{"resources": [{items}, {odd_text}]}}}}'
+    found = catalog.scan_catalog(spark.createDataFrame([("s", AT, 200, body)], SCHEMAS["catalog_responses"])).orderBy("pos").collect()
+    assert [r.data_last_updated for r in found] == ["1.50", "1e3", "2024.0", "-7", "true", "1.50", None, "2.50", "y", None]
+    assert found[-1].url == '"data_last_updated": 4.50, '
+
+
+def test_violations_split_the_history(spark):
+    def table(name, *rows):
+        return spark.createDataFrame(list(rows), SCHEMAS[name])
+
+    person = ("n", None, AT)
+    h = History(
+        table("repos", ("r", "main", AT, None)),
+        table("refs", ("r", "refs/heads/main", "c1", AT), ("r", "refs/heads/lost", "gone", AT)),
+        table("commits", ("c1", "r", None, 1, "m", person, person), ("c2", "r", "c1", 5, "m", person, person)),
+        table("file_changes", ("r", "c1", "a", "100644", "b0"), ("r", "c1", "b", "100644", None)),
+        table("blobs", ("b1", 1, bytearray(b"x"))),
+        table("pull_requests"),
+    )
+    violations = repo_analytics.history_integrity(h)
+    split = {t: [[r[i] for r in part.collect()] for part in repo_analytics.split_by_violations(h, violations, t)]
+             for t, i in (("refs", 1), ("commits", 0), ("file_changes", 2), ("blobs", 0))}
+    assert split == {
+        "refs": [["refs/heads/main"], ["refs/heads/lost"]], "commits": [["c1"], ["c2"]],
+        "file_changes": [["b"], ["a"]], "blobs": [[], ["b1"]],
+    }
+
+
 def test_commit_ids_depend_on_what_is_committed(spark):
     class Old:
         commits = spark.createDataFrame([("base", 1)], "commit_sha string, generation long")

@@ -23,9 +23,21 @@ NO_CSV = "NO_CSV"
 MULTIPLE_CSV = "MULTIPLE_CSV"
 
 
+# A date given as a JSON number. Inside a JSON string its quotes would be escaped, so this finds fields only.
+NUMERIC_DATE = (
+    r'(?<!\\)"data_last_updated"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
+)
+DATE_AS_WRITTEN = "data_last_updated#text"
+
+
 def parse_documents(responses: DataFrame) -> DataFrame:
-    """Add ``usable`` and ``resources`` (array<variant>, null when unusable) to each response."""
-    doc = F.try_parse_json(F.col("body"))
+    """Add ``usable`` and ``resources`` (array<variant>, null when unusable) to each response.
+
+    Of a key that an object repeats, the last value counts. JSON parsers read ``1.50`` as 1.5, so a
+    number's own text is added beside it as a field ``DATE_AS_WRITTEN``.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.try_parse_json(F.regexp_replace("body", NUMERIC_DATE, f'$0,"{DATE_AS_WRITTEN}":"$1"'))
     res = F.try_variant_get(doc, "$.result.resources", "variant")
     usable = is_success("http_status") & (variant_type(res) == "ARRAY")
     return responses.withColumn("resources", F.when(usable, F.try_variant_get(res, "$", "array<variant>"))).withColumn(
@@ -52,14 +64,15 @@ def _describe(e: Column, i: Column, suffix: str) -> Column:
     url = _string_field(e, "url")
     d = _field(e, "data_last_updated")
     dtype = variant_type(d)
-    dtext = variant_text(d)
+    is_number = dtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+    dtext = F.coalesce(F.when(is_number, _string_field(e, DATE_AS_WRITTEN)), variant_text(d))
     is_obj = variant_type(e) == "OBJECT"
     is_csv = F.coalesce(url.endswith(suffix), F.lit(False))
     falsy = (
         d.isNull()
         | (dtype == "VOID")
         | ((dtype == "BOOLEAN") & (dtext == "false"))
-        | (dtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT") & (F.try_variant_get(d, "$", "double") == 0))
+        | (is_number & (F.try_variant_get(d, "$", "double") == 0))
     )
     date_problem = (
         F.when(dtype == "STRING", F.when(~date_shape_ok(dtext), F.lit("D")))

@@ -391,6 +391,24 @@ def history_integrity(h: History) -> DataFrame:
     return result
 
 
+# Table whose rows a violation blames: its kinds, and the columns in which the violation holds the key.
+BLAMED = {
+    "refs": (["REF_NO_REPO", "REF_NO_COMMIT"], {"repo": "repo", "ref": "item"}),
+    "commits": (["PARENT_MISSING", "BAD_GENERATION", "PARENT_OTHER_REPO"], {"commit_sha": "item"}),
+    "file_changes": (["CHANGE_NO_COMMIT", "CHANGE_OTHER_REPO", "BLOB_MISSING"], {"commit_sha": "item", "path": "related"}),
+    "blobs": (["BAD_BLOB"], {"blob_sha": "item"}),
+}
+
+
+def split_by_violations(h: History, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``table`` that no violation blames, and those that one does."""
+    kinds, key = BLAMED[table]
+    blamed = violations.where(F.col("kind").isin(*kinds)).select(*(F.col(c).alias(k) for k, c in key.items())).distinct()
+    rows = getattr(h, table)
+    clean, broken = (rows.join(blamed, list(key), kind).select(*rows.columns) for kind in ("left_anti", "left_semi"))
+    return clean, broken
+
+
 def orphan_blobs(h: History, anc: Ancestry) -> DataFrame:
     """Stored blobs that no ref or pull request head or base can reach."""
     roots = (

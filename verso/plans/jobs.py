@@ -7,11 +7,13 @@ return the rows as written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, catalog_analytics, history, payloads, publishing, repo_analytics, writes
-from ..session import fresh_dir
+from ..session import fresh_dir, output_dir
 from ..sources.tables import KEYS, History, read_raw, read_table
 
 
@@ -393,6 +395,10 @@ def generation_check(spark: SparkSession, d: str) -> DataFrame:
 def history_integrity(spark: SparkSession, d: str) -> DataFrame:
     h = History.load(spark, d)
     violations = _persist(repo_analytics.history_integrity(h), "history_violations")
+    for table in repo_analytics.BLAMED:
+        clean, broken = repo_analytics.split_by_violations(h, violations, table)
+        _persist(broken, f"{table}_quarantine")
+        _persist(clean, f"{table}_clean")
     return violations
 
 
@@ -534,11 +540,11 @@ def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def materialize_current_files(spark: SparkSession, d: str) -> DataFrame:
-    """Merge the live files of every branch into a stored table (a new one for this run)."""
+    """Merge the live files of every branch into the table that earlier runs over ``d`` stored."""
     from ..streaming.jobs import materialize_current_files as merge
 
     h, anc = _history(spark, d)
-    return merge(h, anc, fresh_dir(spark, "current_files"))
+    return merge(h, anc, f"{output_dir(spark)}/current_files/{hashlib.sha256(d.rstrip('/').encode()).hexdigest()[:16]}")
 
 
 def poll_schedule_forecast(spark: SparkSession, d: str) -> DataFrame:
