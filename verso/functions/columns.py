@@ -77,3 +77,8 @@ def parent_dirs(path: str | Column) -> Column:
         n > 1,
         F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/")),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another, whatever the time zone of the session."""
+    return (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_success
+from ..functions.columns import is_success, seconds_between
 from .catalog import OK, RESPONSE_KEY, SOURCE_ERROR, parse_documents, resource_rows
 
 # Unicode White_Space characters trimmed from a declared format.
@@ -159,12 +159,12 @@ def poll_schedule_forecast(resolved: DataFrame) -> DataFrame:
     w = Window.partitionBy("source_url").orderBy("first_seen", "published_date", "download_url")
     gaps = versions.withColumn(
         "gap",
-        F.unix_micros(F.col("first_seen").cast("timestamp")) - F.unix_micros(F.lag("first_seen").over(w).cast("timestamp")),
+        seconds_between(F.lag("first_seen").over(w), "first_seen"),
     )
     per = gaps.groupBy("source_url").agg(
         F.count(F.lit(1)).alias("versions"),
         F.max("first_seen").alias("last_version_at"),
-        (F.percentile_approx("gap", 0.5, 10_000) / 1_000_000).cast("long").alias("median_gap_seconds"),
+        F.percentile_approx("gap", 0.5, 10_000).cast("long").alias("median_gap_seconds"),
     )
     polls = resolved.groupBy("source_url").agg(F.max("fetched_at").alias("last_polled_at"), F.count(F.lit(1)).alias("polls"))
     expected = F.when(

@@ -1,23 +1,17 @@
-"""History reads: ancestry, snapshots, ref resolution, directory listings, file reads.
+"""History reads: snapshots, ref resolution, directory listings, file reads, last changes.
 
-Commits have at most one parent, so the history of a commit is the chain of its ancestors.
-Chains are expanded by binary lifting: ``levels[k]`` maps each commit to its ancestor 2**k steps
-up, built by self-joins in log2(depth) rounds. The ancestors of a set of heads are then produced
-in log2(depth) more rounds, each a hash join, with the lineage cut between rounds. No step walks
-one parent at a time and nothing is collected on the driver.
-
-A snapshot is the chain joined to the file changes and reduced per path with ``max_by`` on the
-stored generation, computed once per distinct head commit and shared by every ref pointing at it.
+Every read starts from the heads it is asked about and takes their history as segments of commit
+lines (see ``ancestry``). Where only some paths matter, changes of all others are dropped first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import parent_dirs, strip_prefix, utf8_text
-from ..session import cut
 from ..sources.tables import History
+from .ancestry import Ancestry
 
 HEADS = "refs/heads/"
 TAGS = "refs/tags/"
@@ -25,148 +19,80 @@ OK = "OK"
 NOT_FOUND = "NOT_FOUND"
 
 
-class Ancestry:
-    """Binary-lifting index over the parent links of ``commits`` (one row per commit_sha).
+def visible_changes(h: History, anc: Ancestry, heads: DataFrame) -> DataFrame:
+    """Every file change in the history of each head, with its commit's generation."""
+    placed = anc.placed.select("commit_sha", "line", "generation")
+    changes = h.file_changes.select("commit_sha", "path", "mode", "blob_sha").join(placed, "commit_sha")
+    return (
+        anc.segments(heads)
+        .join(changes, "line")
+        .where(F.col("generation") <= F.col("upto"))
+        .select("head_sha", "commit_sha", "path", "mode", "blob_sha", "generation")
+    )
 
-    ``anchors`` (a DataFrame with ``head_sha``) names the heads whose chains are expanded once
-    and shared; by default every ref head and every pull request head and base. A commit on
-    one of those chains has as its history a suffix of that chain, so it needs no further
-    rounds; only heads outside every anchored chain are expanded separately.
-    """
 
-    def __init__(self, commits: DataFrame, anchors: DataFrame | None = None):
-        self.nodes = commits.select("commit_sha", "repo", "parent_sha", "generation")
-        self._anchors = anchors
-        self._levels: list[DataFrame] | None = None
-        self._closure: DataFrame | None = None
-
-    @classmethod
-    def of(cls, h: History) -> "Ancestry":
-        anchors = (
-            h.refs.select("head_sha")
-            .unionByName(h.pull_requests.select("head_sha"))
-            .unionByName(h.pull_requests.select(F.col("base_sha").alias("head_sha")))
-        )
-        return cls(h.commits, anchors)
-
-    @property
-    def levels(self) -> list[DataFrame]:
-        if self._levels is None:
-            ids = self.nodes.select(F.col("commit_sha").alias("a"))
-            step = (
-                self.nodes.where(F.col("parent_sha").isNotNull())
-                .select(F.col("commit_sha").alias("c"), F.col("parent_sha").alias("a"))
-                .join(ids, "a")
-                .select("c", "a")
-            )
-            levels = [cut(step.repartition("c"))]
-            while True:
-                last = levels[-1]
-                nxt = cut(
-                    last.alias("x")
-                    .join(last.alias("y"), F.col("x.a") == F.col("y.c"))
-                    .select(F.col("x.c").alias("c"), F.col("y.a").alias("a"))
-                    .repartition("c")
-                )
-                if nxt.isEmpty():
-                    break
-                levels.append(nxt)
-            self._levels = levels
-        return self._levels
-
-    def expand(self, heads: DataFrame) -> DataFrame:
-        """(head_sha, commit_sha, distance) by binary expansion, one round per level."""
-        start = (
-            heads.select("head_sha")
-            .distinct()
-            .join(self.nodes.select(F.col("commit_sha").alias("head_sha")), "head_sha")
-            .select("head_sha", F.col("head_sha").alias("commit_sha"), F.lit(0).cast("long").alias("distance"))
-        )
-        acc = start
-        for k in reversed(range(len(self.levels))):
-            jump = self.levels[k]
-            moved = acc.join(jump, acc.commit_sha == jump.c).select(
-                "head_sha", F.col("a").alias("commit_sha"), (F.col("distance") + (1 << k)).alias("distance")
-            )
-            acc = cut(acc.unionByName(moved).repartition("commit_sha"))
-        return acc
-
-    @property
-    def closure(self) -> DataFrame | None:
-        if self._closure is None and self._anchors is not None:
-            self._closure = self.expand(self._anchors)
-        return self._closure
-
-    def reach(self, heads: DataFrame) -> DataFrame:
-        """(head_sha, commit_sha, distance) for every commit on the chain of each distinct head.
-
-        ``heads`` has a column ``head_sha``; heads missing from the commits give no rows.
-        """
-        wanted = heads.select("head_sha").where(F.col("head_sha").isNotNull()).distinct()
-        if self.closure is None:
-            return self.expand(wanted)
-        cl = self.closure
-        # For each wanted head on an anchored chain: one anchor holding it and its offset there.
-        placed = (
-            cl.join(wanted.select(F.col("head_sha").alias("commit_sha")), "commit_sha", "left_semi")
-            .groupBy("commit_sha")
-            .agg(F.min_by(F.struct(F.col("head_sha").alias("anchor"), F.col("distance").alias("d0")), "head_sha").alias("p"))
-            .select(F.col("commit_sha").alias("head_sha"), "p.anchor", "p.d0")
-        )
-        covered = (
-            placed.join(cl.withColumnRenamed("head_sha", "anchor"), "anchor")
-            .where(F.col("distance") >= F.col("d0"))
-            .select("head_sha", "commit_sha", (F.col("distance") - F.col("d0")).alias("distance"))
-        )
-        rest = wanted.join(placed.select("head_sha"), "head_sha", "left_anti").join(
-            self.nodes.select(F.col("commit_sha").alias("head_sha")), "head_sha", "left_semi"
-        )
-        if rest.isEmpty():
-            return covered
-        return covered.unionByName(self.expand(rest))
-
-    def roots(self) -> DataFrame:
-        """(commit_sha, computed, root_sha): chain length and last commit reached from each commit."""
-        acc = self.nodes.select(
-            "commit_sha", F.col("commit_sha").alias("at"), F.lit(1).cast("long").alias("computed")
-        )
-        for k in reversed(range(len(self.levels))):
-            jump = self.levels[k]
-            acc = cut(
-                acc.join(jump, acc.at == jump.c, "left").select(
-                    "commit_sha",
-                    F.coalesce(F.col("a"), F.col("at")).alias("at"),
-                    (F.col("computed") + F.when(F.col("a").isNotNull(), F.lit(1 << k)).otherwise(0)).alias("computed"),
-                ).repartition("at")
-            )
-        return acc.withColumnRenamed("at", "root_sha")
+def changes_for(h: History, anc: Ancestry, wanted: DataFrame, keys: Column) -> DataFrame:
+    """Changes that count for wanted (head_sha, path) rows, in the history of that head.
 
+    A change counts for every path in the array ``keys``, computed from its own ``path``: the path
+    itself, the directories above it, or both. Changes that no row asks for are dropped before the
+    history is looked at. Returns (head_sha, path, file, commit_sha, generation, mode, blob_sha),
+    where file is the path that changed.
+    """
+    asked = wanted.where(F.col("head_sha").isNotNull() & F.col("path").isNotNull()).select("head_sha", "path").distinct()
+    changes = (
+        h.file_changes.select("commit_sha", F.col("path").alias("file"), "mode", "blob_sha", F.explode(keys).alias("path"))
+        .join(asked.select("path").distinct(), "path", "left_semi")
+        .join(anc.placed.select("commit_sha", "line", "generation"), "commit_sha")
+    )
+    return (
+        asked.join(anc.segments(asked), "head_sha")
+        .join(changes, ["line", "path"])
+        .where(F.col("generation") <= F.col("upto"))
+        .select("head_sha", "path", "file", "commit_sha", "generation", "mode", "blob_sha")
+    )
 
-def visible_changes(h: History, anc: Ancestry, heads: DataFrame) -> DataFrame:
-    """Every file change in the history of each head, with its commit's generation and distance."""
-    gen = anc.nodes.select("commit_sha", "generation")
-    fc = h.file_changes.select("commit_sha", "path", "mode", "blob_sha").join(gen, "commit_sha")
-    return anc.reach(heads).join(fc, "commit_sha")
+
+def live_files(changes: DataFrame) -> DataFrame:
+    """The files of ``changes_for`` that are live at their head, each with its deciding change."""
+    deciding = F.max_by(F.struct("commit_sha", "generation", "mode", "blob_sha"), "generation")
+    return changes.groupBy("head_sha", "path", "file").agg(deciding.alias("d")).select(
+        "head_sha", "path", "file", "d.*"
+    ).where(F.col("blob_sha").isNotNull())
 
 
 def tree_at(h: History, anc: Ancestry, heads: DataFrame, with_size: bool = True) -> DataFrame:
-    """Live files at each distinct head: (head_sha, path, mode, blob_sha, commit_sha[, size])."""
-    vis = visible_changes(h, anc, heads)
-    deciding = F.max_by(
-        F.struct("mode", "blob_sha", "commit_sha"), F.struct(F.col("generation"), -F.col("distance"))
+    """Live files at each distinct head: (head_sha, path, mode, blob_sha, commit_sha[, size]).
+
+    Each change holds on its line until the next one of its path, so a segment meets at most one
+    change per path; the youngest segment with one decides.
+    """
+    placed = anc.placed.select("commit_sha", "line", "generation")
+    later = Window.partitionBy("line", "path").orderBy("generation")
+    changes = (
+        h.file_changes.select("commit_sha", "path", "mode", "blob_sha")
+        .join(placed, "commit_sha")
+        .withColumn("until", F.lead("generation").over(later))
     )
     tree = (
-        vis.groupBy("head_sha", "path")
-        .agg(deciding.alias("d"))
+        anc.segments(heads)
+        .join(changes, "line")
+        .where((F.col("generation") <= F.col("upto")) & (F.col("until").isNull() | (F.col("until") > F.col("upto"))))
+        .groupBy("head_sha", "path")
+        .agg(F.max_by(F.struct("mode", "blob_sha", "commit_sha"), "generation").alias("d"))
         .where(F.col("d.blob_sha").isNotNull())
         .select("head_sha", "path", "d.mode", "d.blob_sha", "d.commit_sha")
     )
     if with_size:
-        sizes = h.blobs.select("blob_sha", "size")
-        tree = tree.join(sizes, "blob_sha", "left")
+        tree = tree.join(h.blobs.select("blob_sha", "size"), "blob_sha", "left")
     return tree
 
 
+def contents_of(h: History, wanted: DataFrame) -> DataFrame:
+    """(blob_sha, content) of the blobs that ``wanted`` names."""
+    return h.blobs.select("blob_sha", "content").join(wanted.select("blob_sha").distinct(), "blob_sha", "left_semi")
+
+
 def snapshot(h: History, anc: Ancestry | None = None, refs: DataFrame | None = None) -> DataFrame:
     """The live tree at the head of every ref: (repo, ref, path, mode, blob_sha, size, commit_sha)."""
     anc = anc or Ancestry.of(h)
@@ -330,21 +256,14 @@ def read_files(h: History, lookups: DataFrame, anc: Ancestry | None = None) -> D
     """Whether each requested file exists at its ref, with its UTF-8 content and blob hash."""
     anc = anc or Ancestry.of(h)
     lk = _with_head(h, lookups.select("lookup_id", "repo", "ref", "path"))
-    tree = tree_at(h, anc, lk.where(F.col("head_sha").isNotNull()), with_size=False)
-    files = lk.join(tree.select("head_sha", "path", "blob_sha"), ["head_sha", "path"]).select("lookup_id", "blob_sha")
-    dirs = (
-        tree.select("head_sha", F.explode(_dir_keys("path")).alias("path"))
-        .distinct()
-        .join(lk.select("lookup_id", "head_sha", "path"), ["head_sha", "path"])
-        .select("lookup_id", F.lit(True).alias("is_dir"))
-    )
-    content = h.blobs.select("blob_sha", "content")
-    out = (
-        lk.select("lookup_id", "head_sha", "path")
-        .join(files, "lookup_id", "left")
-        .join(dirs, "lookup_id", "left")
-        .join(content, "blob_sha", "left")
+    # The root is a directory whatever it holds.
+    below = changes_for(h, anc, lk.where(F.col("path") != ""), F.concat(F.array("path"), parent_dirs("path")))
+    itself = F.col("file") == F.col("path")
+    found = live_files(below).groupBy("head_sha", "path").agg(
+        F.max(F.when(itself, F.col("blob_sha"))).alias("blob_sha"), F.max(~itself).alias("is_dir")
     )
+    out = lk.select("lookup_id", "head_sha", "path").join(found, ["head_sha", "path"], "left")
+    out = out.join(contents_of(h, found), "blob_sha", "left")
     is_file = F.col("blob_sha").isNotNull()
     is_dir = (
         ~is_file
@@ -364,20 +283,9 @@ def last_commit(h: History, lookups: DataFrame, anc: Ancestry | None = None) ->
     """The latest commit in each ref's history that changed the path or anything beneath it."""
     anc = anc or Ancestry.of(h)
     lk = _with_head(h, lookups.select("lookup_id", "repo", "ref", "path"))
-    vis = visible_changes(h, anc, lk.where(F.col("head_sha").isNotNull()))
-    touched = vis.select(
-        "head_sha",
-        "commit_sha",
-        "generation",
-        "distance",
-        F.explode(F.array_union(F.array(F.col("path")), _dir_keys("path"))).alias("path"),
-    )
-    hit = (
-        lk.select("lookup_id", "head_sha", "path")
-        .join(touched, ["head_sha", "path"])
-        .groupBy("lookup_id")
-        .agg(F.max_by("commit_sha", F.struct(F.col("generation"), -F.col("distance"))).alias("commit_sha"))
-    )
+    touched = changes_for(h, anc, lk, F.concat(F.array("path"), _dir_keys("path")))
+    latest = touched.groupBy("head_sha", "path").agg(F.max_by("commit_sha", "generation").alias("commit_sha"))
+    hit = lk.select("lookup_id", "head_sha", "path").join(latest, ["head_sha", "path"]).select("lookup_id", "commit_sha")
     c = h.commits.select(
         "commit_sha",
         "message",
@@ -409,7 +317,7 @@ def file_history(h: History, anc: Ancestry | None = None) -> DataFrame:
     anc = anc or Ancestry.of(h)
     heads = default_heads(h)
     vis = visible_changes(h, anc, heads.select("head_sha"))
-    w = Window.partitionBy("head_sha", "path").orderBy(F.col("generation"), -F.col("distance"))
+    w = Window.partitionBy("head_sha", "path").orderBy("generation")
     prev_live = F.coalesce(F.lag(F.col("blob_sha").isNotNull()).over(w), F.lit(False))
     classified = vis.withColumn(
         "change",

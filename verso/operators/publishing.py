@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import replace_first, utf8_text
+from ..functions.columns import replace_first, seconds_between, utf8_text
+from ..session import cut
 from ..sources.tables import History
-from .history import HEADS, Ancestry, tree_at, visible_changes
+from .history import HEADS, Ancestry, changes_for, contents_of, live_files
 
 PLACEHOLDER = "$filename"
 
@@ -25,10 +26,7 @@ def target_heads(h: History, targets: DataFrame) -> DataFrame:
 
 def live_paths(h: History, anc: Ancestry, wanted: DataFrame) -> DataFrame:
     """(head_sha, path) of wanted (head_sha, path) pairs that are live files at that head."""
-    heads = wanted.where(F.col("head_sha").isNotNull()).select("head_sha", "path").distinct()
-    vis = visible_changes(h, anc, heads.select("head_sha")).join(heads, ["head_sha", "path"], "left_semi")
-    deciding = F.max_by("blob_sha", F.struct(F.col("generation"), -F.col("distance")))
-    return vis.groupBy("head_sha", "path").agg(deciding.alias("b")).where(F.col("b").isNotNull()).select("head_sha", "path")
+    return live_files(changes_for(h, anc, wanted, F.array("path"))).select("head_sha", "path")
 
 
 def detect_new_files(h: History, anc: Ancestry, versions: DataFrame) -> DataFrame:
@@ -74,6 +72,11 @@ def _is_data_file(path: F.Column, data_dir: F.Column, prefix: F.Column) -> F.Col
     )
 
 
+def _folder() -> F.Column:
+    """The one directory that directly holds a changed path, as keys of ``changes_for``."""
+    return F.array(F.regexp_extract("path", "(?s)^(.*)/", 1))
+
+
 def _name_in(path: F.Column, data_dir: F.Column) -> F.Column:
     return F.substring(path, F.length(data_dir) + 2, 1 << 30)
 
@@ -81,18 +84,18 @@ def _name_in(path: F.Column, data_dir: F.Column) -> F.Column:
 def pointer_consistency(h: History, anc: Ancestry, targets: DataFrame) -> DataFrame:
     """Compare each target's latest.json with the data files live on its branch."""
     t = target_heads(h, targets).where(F.col("head_sha").isNotNull())
-    tree = tree_at(h, anc, t, with_size=False).select("head_sha", "path", "blob_sha", "commit_sha")
-    gen = anc.nodes.select("commit_sha", "generation")
+    live = cut(live_files(changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), _folder())).select(
+        "head_sha", F.col("path").alias("data_dir"), F.col("file").alias("path"), "blob_sha", "generation"
+    ))
     files = (
-        t.join(tree, "head_sha")
+        t.join(live, ["head_sha", "data_dir"])
         .where(_is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
-        .join(gen, "commit_sha")
         .select("target_id", _name_in(F.col("path"), F.col("data_dir")).alias("name"), "generation")
     )
+    pointers = live.where(F.col("path") == F.concat(F.col("data_dir"), F.lit("/latest.json"))).drop("path", "generation")
     pointer = (
-        t.withColumn("path", F.concat(F.col("data_dir"), F.lit("/latest.json")))
-        .join(tree.select("head_sha", "path", "blob_sha"), ["head_sha", "path"])
-        .join(h.blobs.select("blob_sha", "content"), "blob_sha", "left")
+        t.join(pointers, ["head_sha", "data_dir"])
+        .join(contents_of(h, pointers), "blob_sha", "left")
         .select("target_id", F.lit(True).alias("has_pointer"), utf8_text("content").alias("pointer_text"))
     )
     tp = t.select("target_id", "pointer_template").join(pointer, "target_id", "left")
@@ -125,10 +128,10 @@ def pointer_consistency(h: History, anc: Ancestry, targets: DataFrame) -> DataFr
 def _target_data_changes(h: History, anc: Ancestry, targets: DataFrame) -> DataFrame:
     """Changes in each target branch's history that set a data file of the target."""
     t = target_heads(h, targets).where(F.col("head_sha").isNotNull())
-    vis = visible_changes(h, anc, t)
+    changes = changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), _folder())
     return (
         t.select("target_id", "head_sha", "data_dir", "file_prefix")
-        .join(vis, "head_sha")
+        .join(changes.withColumnRenamed("path", "data_dir").withColumnRenamed("file", "path"), ["head_sha", "data_dir"])
         .where(F.col("blob_sha").isNotNull() & _is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
     )
 
@@ -152,7 +155,7 @@ def published_versions_index(h: History, anc: Ancestry, targets: DataFrame) -> D
 def first_publications(h: History, anc: Ancestry, versions: DataFrame) -> DataFrame:
     """(target_id, path, published_at) of the least-generation commit setting each versioned path."""
     t = target_heads(h, versions.select("target_id", "repo", "branch", "path").distinct()).where(F.col("head_sha").isNotNull())
-    vis = visible_changes(h, anc, t).where(F.col("blob_sha").isNotNull())
+    vis = changes_for(h, anc, t, F.array("path")).where(F.col("blob_sha").isNotNull())
     dates = h.commits.select("commit_sha", F.col("committer.date").alias("published_at"))
     return (
         t.join(vis, ["head_sha", "path"])
@@ -167,10 +170,10 @@ def publish_lag(h: History, anc: Ancestry, versions: DataFrame) -> DataFrame:
     """Seconds from first seeing each versioned path to its first commit on the target branch."""
     seen = versions.groupBy("target_id", "path").agg(F.min("fetched_at").alias("first_seen"))
     pub = first_publications(h, anc, versions)
-    lag = F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(F.col("first_seen").cast("timestamp"))
+    lag = seconds_between("first_seen", "published_at")
     return seen.join(pub, ["target_id", "path"], "left").select(
         "target_id", "path", "first_seen", "published_at",
-        F.when(lag.isNotNull(), (lag / 1_000_000).cast("long")).alias("lag_seconds"),
+        lag.cast("long").alias("lag_seconds"),
     )
 
 
@@ -213,9 +216,10 @@ def latest_dataset_contents(h: History, anc: Ancestry, targets: DataFrame, consi
     c = consistency.where(F.col("state").isin("OK", "STALE")).select("target_id", F.col("pointer_file").alias("file_name"))
     t = target_heads(h, targets).select("target_id", "head_sha", "data_dir").join(c, "target_id")
     t = t.withColumn("path", F.concat(F.col("data_dir"), F.lit("/"), F.col("file_name")))
-    tree = tree_at(h, anc, t, with_size=False).select("head_sha", "path", "blob_sha")
+    live = live_files(changes_for(h, anc, t, F.array("path"))).select("head_sha", "path", "blob_sha")
+    blobs = h.blobs.join(live.select("blob_sha").distinct(), "blob_sha", "left_semi")
     return (
-        t.join(tree, ["head_sha", "path"], "left")
-        .join(h.blobs.select("blob_sha", "content", "size"), "blob_sha", "left")
+        t.join(live, ["head_sha", "path"], "left")
+        .join(blobs.select("blob_sha", "content", "size"), "blob_sha", "left")
         .select("target_id", "file_name", "path", "blob_sha", "content", "size")
     )

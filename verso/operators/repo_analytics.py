@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import blob_sha, parent_dirs, strip_prefix
+from ..functions.columns import blob_sha, parent_dirs, seconds_between, strip_prefix
+from ..session import cut
 from ..sources.tables import History
 from .history import HEADS, TAGS, Ancestry, branch_heads, default_heads, tree_at
 
@@ -26,21 +27,21 @@ def pair_stats(anc: Ancestry, pairs: DataFrame) -> DataFrame:
     """
     p = _exists(anc, _exists(anc, pairs.select("a_sha", "b_sha").distinct(), "a_sha"), "b_sha")
     heads = p.select(F.col("a_sha").alias("head_sha")).unionByName(p.select(F.col("b_sha").alias("head_sha")))
-    reach = anc.reach(heads)
-    lengths = reach.groupBy("head_sha").agg(F.count(F.lit(1)).alias("n"))
-    ra = reach.select(F.col("head_sha").alias("a_sha"), "commit_sha")
-    rb = reach.select(F.col("head_sha").alias("b_sha"), "commit_sha")
-    gen = anc.nodes.select("commit_sha", "generation")
-    common = (
-        p.join(ra, "a_sha")
-        .join(rb, ["b_sha", "commit_sha"])
-        .join(gen, "commit_sha")
+    segments = cut(anc.segments(heads))
+    size = F.col("upto") - F.col("since") + 1
+    lengths = segments.groupBy("head_sha").agg(F.sum(size).alias("n"))
+    sa = segments.select(F.col("head_sha").alias("a_sha"), "line", "since", "upto")
+    sb = segments.select(F.col("head_sha").alias("b_sha"), "line", F.col("upto").alias("b_upto"))
+    # Two histories share a line up to the lower of their ends on it.
+    shared = (
+        p.join(sa, "a_sha")
+        .join(sb, ["b_sha", "line"])
+        .withColumn("upto", F.least("upto", "b_upto"))
         .groupBy("a_sha", "b_sha")
-        .agg(
-            F.count(F.lit(1)).alias("common"),
-            F.max_by("commit_sha", "generation").alias("base_sha"),
-            F.max("generation").alias("base_generation"),
-        )
+        .agg(F.sum(size).alias("common"), F.max("upto").alias("generation"), F.max_by("line", "upto").alias("line"))
+    )
+    common = shared.join(anc.placed.select("line", "generation", "commit_sha"), ["line", "generation"]).select(
+        "a_sha", "b_sha", "common", F.col("commit_sha").alias("base_sha"), F.col("generation").alias("base_generation")
     )
     la = lengths.select(F.col("head_sha").alias("a_sha"), F.col("n").alias("a_len"))
     lb = lengths.select(F.col("head_sha").alias("b_sha"), F.col("n").alias("b_len"))
@@ -255,10 +256,7 @@ def stale_branches(h: History, as_of=None, days: int = 90) -> DataFrame:
             "branch",
             "head_sha",
             "last_commit_at",
-            F.floor(
-                (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("last_commit_at").cast("timestamp")))
-                / F.lit(86_400_000_000)
-            ).cast("long").alias("idle_days"),
+            F.floor(seconds_between("last_commit_at", as_of_col) / 86_400).cast("long").alias("idle_days"),
         )
     )
 
