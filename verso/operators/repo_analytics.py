@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import blob_sha, parent_dirs, seconds_between, strip_prefix
 from ..session import cut
 from ..sources.tables import History
-from .history import HEADS, TAGS, Ancestry, branch_heads, default_heads, tree_at
+from .history import HEADS, TAGS, Ancestry, branch_heads, default_heads, tree_at, visible_changes
 
 
 def _exists(anc: Ancestry, df: DataFrame, col: str) -> DataFrame:
@@ -503,3 +503,54 @@ def heavy_paths(file_changes: DataFrame, share: float = 0.001) -> DataFrame:
     total = file_changes.count()
     counts = file_changes.groupBy("repo", "path").agg(F.count(F.lit(1)).alias("est_changes"))
     return counts.where(F.col("est_changes") > F.lit(share * total)).select("repo", "path", "est_changes")
+
+
+def tree_growth_monthly(h: History, anc: Ancestry) -> DataFrame:
+    """Commits, live files and bytes of each default branch at the end of every month.
+
+    A month ends at the newest commit (by generation) dated before the next one begins. Each change
+    is reduced to what it adds to the tree, and these differences are summed month by month, so no
+    tree is built.
+    """
+    heads = default_heads(h)
+    dated = h.commits.select("commit_sha", "generation", F.trunc("committer.date", "month").alias("month"))
+    active = (
+        anc.reach(heads)
+        .join(dated, "commit_sha")
+        .groupBy("head_sha", "month")
+        .agg(F.count(F.lit(1)).alias("commits"), F.max("generation").alias("newest"))
+    )
+    every = F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))
+    by_month = Window.partitionBy("head_sha").orderBy("month")
+    months = (
+        active.groupBy("head_sha")
+        .agg(every.alias("months"))
+        .select("head_sha", F.explode("months").alias("month"))
+        .join(active, ["head_sha", "month"], "left")
+        .withColumn("newest", F.max("newest").over(by_month))
+        .withColumn("before", F.lag("newest", 1, 0).over(by_month))
+    )
+    live = F.col("blob_sha").isNotNull()
+    by_path = Window.partitionBy("head_sha", "path").orderBy("generation")
+    added = lambda value: value - F.lag(value, 1, 0).over(by_path)
+    steps = (
+        visible_changes(h, anc, heads)
+        .join(h.blobs.select("blob_sha", "size"), "blob_sha", "left")
+        .select(
+            "head_sha", "generation", added(live.cast("long")).alias("files"),
+            added(F.coalesce("size", F.lit(0)).cast("long")).alias("bytes"),
+        )
+        .groupBy("head_sha", "generation")
+        .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    )
+    grown = (
+        steps.join(months.select("head_sha", "month", "before", "newest"), "head_sha")
+        .where((F.col("generation") > F.col("before")) & (F.col("generation") <= F.col("newest")))
+        .groupBy("head_sha", "month")
+        .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    )
+    total = lambda c: F.coalesce(F.sum(c).over(by_month), F.lit(0)).cast("long").alias(c)
+    out = months.join(grown, ["head_sha", "month"], "left").select(
+        "head_sha", "month", F.coalesce("commits", F.lit(0)).cast("long").alias("commits"), total("files"), total("bytes")
+    )
+    return heads.join(out, "head_sha").select("repo", "month", "commits", "files", "bytes")

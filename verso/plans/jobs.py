@@ -339,6 +339,10 @@ def tags_report(spark: SparkSession, d: str) -> DataFrame:
     return repo_analytics.tags_report(*_history(spark, d))
 
 
+def tree_growth_monthly(spark: SparkSession, d: str) -> DataFrame:
+    return repo_analytics.tree_growth_monthly(*_history(spark, d))
+
+
 def directory_sizes(spark: SparkSession, d: str) -> DataFrame:
     return repo_analytics.directory_sizes(*_history(spark, d))
 
