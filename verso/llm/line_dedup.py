@@ -2,9 +2,13 @@
 
 The measure is spread: on how many distinct sites a line occurs. Every line's sites go into a
 HyperLogLog sketch, and sketches merge as Spark aggregates them, so a line of a third of all
-documents costs no more than a rare one. Lines whose estimate lies near the threshold are counted
-exactly. Copies of one document on many sites must not make its own sentences look like
-boilerplate; so documents with the same longest line count as one, on the site of the first.
+documents costs no more than a rare one. Lines whose estimate reaches the threshold or comes near
+it are counted exactly.
+
+Copies of one document on many sites must not make its own sentences look like boilerplate. So for
+each line, documents with the same longest other line count as one, on the site of the first; a
+document with no other line counts for its own site. Boilerplate itself does not tell documents
+apart: what one search finds is left out of the next, until a search finds nothing new.
 """
 
 from __future__ import annotations
@@ -12,38 +16,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verso.session import cut
+
 LOG2_REGISTERS = 10
 ERROR = 1.04 / 2 ** (LOG2_REGISTERS / 2)
 SALTS = 32
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line: document, site, hash of its longest line, position and hash of the line."""
-    lines = F.split("text", "\n", -1)
-    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h"))))
-    # A select of its own, so that the longest line is found once per document and not per line.
-    whole = docs.where("text IS NOT NULL").select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("site"), longest["h"].alias("body"), lines.alias("lines")
+def _pages(docs: DataFrame) -> DataFrame:
+    """Each document's site, and length and hash of all its lines without blanks at their ends."""
+    lines = F.transform(F.split("text", "\n", -1), lambda x: F.trim(x))
+    return docs.where("text IS NOT NULL").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("site"),
+        F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("line"))).alias("lines"),
     )
-    return (
-        whole.select("doc_id", "site", "body", F.posexplode("lines").alias("at", "line"))
-        .withColumn("line", F.trim("line"))
-        .where("line <> ''")
-        .withColumn("line", F.xxhash64("line"))
+
+
+def _match(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """Join rows to a table of distinct lines; one may stand in a third of all documents, so it is dealt over SALTS tasks."""
+    salted = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    return rows.join(salted, ["line", "salt"], how).drop("salt")
+
+
+def _shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
+    """Occurrences of the lines on about ``min_sites`` sites or more, with the longest line of the document that is none."""
+    pages = _pages(docs)
+    lines = pages.select("doc_id", "site", F.posexplode("lines").alias("at", "line")).where("line.n > 0")
+    lines = lines.withColumn("line", F.col("line.line"))
+    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG2_REGISTERS)).alias("sites"))
+    wide = spread.where(F.hll_sketch_estimate("sites") >= min_sites - max(4 * ERROR * min_sites, 1))
+    shared = _match(lines.select("doc_id", "at", "line"), wide, "left_semi")
+    shared = shared.groupBy("doc_id").agg(F.collect_set("at").alias("shared"))
+    own = F.array_max(F.filter("lines", lambda x, i: (x["n"] > 0) & ~F.array_contains("shared", i)))
+    found = pages.join(shared, "doc_id").select("doc_id", "site", "lines", "shared", own.alias("own"))
+    found = found.select("doc_id", "site", "own", "lines", F.explode("shared").alias("at"))
+    return found.select("doc_id", "site", "own", "at", F.col("lines")[F.col("at")].alias("x")).select(
+        "doc_id", "site", "own", "at", "x.n", "x.line"
     )
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines that occur on at least ``min_sites`` sites, with their number of sites."""
-    # The first document with a body speaks for all of them, whichever line is asked about.
-    first = _lines(docs).groupBy("line", "body").agg(F.min_by("site", "doc_id").alias("site"))
-    spread = first.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG2_REGISTERS)).alias("sites"))
-    spread = spread.select("line", F.hll_sketch_estimate("sites").alias("estimate"))
-    margin = max(4 * ERROR * min_sites, 1)
-    sure = spread.where(F.col("estimate") > min_sites + margin).select("line", F.col("estimate").alias("n_sites"))
-    near = spread.where(F.abs(F.col("estimate") - min_sites) <= margin).select("line")
-    exact = first.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
-    return sure.unionAll(exact.where(F.col("n_sites") >= min_sites))
+def _boilerplate(shared: DataFrame, min_sites: int) -> DataFrame:
+    """Lines that stand on ``min_sites`` sites or more, when copies of a document count once."""
+    pages = shared.groupBy("doc_id").agg(
+        F.first("site").alias("site"), F.first("own").alias("own"), F.collect_set(F.struct("n", "line")).alias("lines")
+    )
+    # The two longest lines are enough to know the longest other line of each.
+    pages = pages.withColumn("all", F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.array_append("lines", F.col("own"))))
+    pages = pages.withColumn("longest", F.array_max("all"))
+    pages = pages.withColumn("second", F.array_max(F.array_remove("all", F.col("longest"))))
+    rows = pages.select("doc_id", "site", "longest", "second", F.explode("lines").alias("x"))
+    other = F.when(F.col("x") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))["line"]
+    rows = rows.select("doc_id", "site", "x.line", F.coalesce(other, F.xxhash64("site")).alias("body"))
+    first = rows.groupBy("line", "body").agg(F.min_by("site", "doc_id").alias("site"))
+    return first.groupBy("line").agg(F.count_distinct("site").alias("n_sites")).where(F.col("n_sites") >= min_sites)
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -54,10 +80,12 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     stays null, and a document may be left with an empty text. Returns ``doc_id, n_lines, n_removed,
     text`` for every document.
     """
-    # One line may stand in a third of all documents, so its occurrences are dealt over SALTS tasks.
-    found = boilerplate_lines(docs, min_sites).select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = _lines(docs).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    removed = salted.join(found, ["line", "salt"]).groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    shared = cut(_shared_lines(docs, min_sites))
+    found = new = cut(_boilerplate(shared, min_sites))
+    while not new.isEmpty():
+        new = cut(_boilerplate(_match(shared, found, "left_anti"), min_sites))
+        found = found.unionAll(new)
+    removed = _match(shared, found, "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("removed", i))
     return docs.select("doc_id", "text").join(removed, "doc_id", "left").select(
