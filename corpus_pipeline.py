@@ -18,15 +18,22 @@ from verso.llm.line_dedup import drop_boilerplate
 from verso.llm.packing import pack_documents
 from verso.llm.shingle_join import near_duplicates
 from verso.llm.tokens import tokenizer_json
-from verso.session import checkpoint_dir
+from verso.session import checkpoint_dir, cut
 
 END_ID = 2
+MISFIT = 3.0  # natural log: n-grams on average 20 times less likely than in a typical document of the language
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a learned language is recognised, with at least even odds."""
-    found = identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
-    return docs.join(found, "doc_id", "left_semi")
+    """Documents in which a learned language is recognised, with at least even odds.
+
+    Text in no learned language still resembles one of them most. So it must also fit that language
+    about as well as the documents labelled with it do.
+    """
+    found = cut(identify(docs, train(docs)).join(docs.select("doc_id", "lang"), "doc_id"))
+    typical = found.where("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("fit", 0.5).alias("typical"))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).join(F.broadcast(typical), "lang_pred")
+    return docs.join(found.where(F.col("fit") >= F.col("typical") - MISFIT), "doc_id", "left_semi")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

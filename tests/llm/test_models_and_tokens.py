@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
+from tests.conftest import tables_dir
 from tests.llm.corpus import LETTERS, WORD, lower, made_up_texts, table
 from verso.llm.decontamination import benchmark_matches
 from verso.llm.direct_codes import DirectCodes, encode
@@ -68,6 +71,20 @@ def test_languages(spark):
     assert identify(empty, train(empty)).collect() == []
 
 
+def test_texts_in_no_learned_language_go(spark):
+    clean = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    # Texts in other languages, and made-up ones of random letters.
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 9)))
+    other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "人人生而自由,在尊严和权利上一律平等。", *(" ".join(word() for _ in range(40)) for _ in range(50))]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(other)], clean.schema)
+    kept = {x.doc_id for x in keep_known_languages(spark, clean.unionAll(added), "").collect()}
+    lettered = {x.doc_id for x in clean.collect() if any(c.isalpha() for c in x.text or "")}
+    assert kept == lettered
+
+
 def test_language_model(docs, texts):
     training = docs.where("doc_id % 5 <> 0")
     tokens = {i: [*WORD.findall(lower(t)), None] for i, t in texts.items()}

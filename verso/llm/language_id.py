@@ -62,21 +62,26 @@ class LanguageModel:
     log_prob: np.ndarray  # (BUCKETS + 1, languages); the last row is zero
     log_prior: np.ndarray
 
-    def score(self, block: Texts) -> tuple[list[str], np.ndarray]:
-        """Best language of each document and its posterior probability."""
+    def score(self, block: Texts) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Best language of each document, its posterior probability and the mean log-probability of an n-gram in it."""
         grams, chars, n_letters = _grams(block)
         total = np.tile(self.log_prior, (len(block), 1))
         full = np.flatnonzero(np.diff(chars))
+        blank, lettered = np.zeros(len(block)), np.zeros(len(block))  # n-grams without a letter have bucket 0
         for row in grams:
             if len(full):
                 total[full] += np.add.reduceat(self.log_prob[row], chars[full], axis=0)
+                blank[full] += np.add.reduceat(row == 0, chars[full], dtype=np.int64)
+                lettered[full] += np.add.reduceat((row > 0) & (row < BUCKETS), chars[full], dtype=np.int64)
+        fit = (total - self.log_prior - blank[:, None] * self.log_prob[0]) / np.maximum(lettered, 1)[:, None]
         total -= total.max(axis=1, keepdims=True)
         share = np.exp(total)
         share /= share.sum(axis=1, keepdims=True)
         best = np.argmax(share, axis=1)
         known = n_letters > 0
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-        return names, np.where(known, share[np.arange(len(best)), best], 0.0)
+        at = np.arange(len(best)), best
+        return names, np.where(known, share[at], 0.0), np.where(lettered > 0, fit[at], 0.0)
 
 
 def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.1) -> LanguageModel:
@@ -125,17 +130,19 @@ def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.1) -
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict ``lang_pred`` and ``score`` (0 to 1) for every ``doc_id`` from its whole ``text`` alone.
 
+    The score only compares the learned languages with each other. How well the text fits the best of
+    them is in ``fit``, the mean natural log-probability of its n-grams with letters (0 where it has none).
     A text that is null or has no letter gets ``und`` and score 0. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, max_bytes=1 << 20):
-            names, score = shared.value.score(block)
-            yield pa.record_batch([pa.array(block.ids), pa.array(names, pa.string()), pa.array(score)],
-                                  names=["doc_id", "lang_pred", "score"])
+            names, score, fit = shared.value.score(block)
+            yield pa.record_batch([pa.array(block.ids), pa.array(names, pa.string()), pa.array(score), pa.array(fit)],
+                                  names=["doc_id", "lang_pred", "score", "fit"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, fit double")
 
 
 def fold(key: Column, folds: int) -> Column:
