@@ -110,15 +110,16 @@ def test_boilerplate_needs_many_sites_and_bodies(spark):
 
 
 def test_boilerplate_longer_than_the_text_around_it(spark):
-    # Made up: short stories under a long notice, three pages with nothing else, and one article on 12 sites.
+    # Made up: short stories under a long notice, three pages with nothing else, and two articles on 12 sites.
     notice = "We and our partners store cookies on your device " * 8
     article = f"{'an article that many sites have copied ' * 9}\nits second line\n"
     rows = [(i, f"this is story {i}\n{notice}\nshare this", f"s{i}") for i in range(10)]
     rows += [(20 + i, notice, f"t{i}") for i in range(3)]
     rows += [(40 + i, f"{article}site {i}", f"s{i}") for i in range(12)]
+    rows += [(60 + i, "an article of a single line", f"s{i}") for i in range(12)]
     found = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=10))
     assert [found[i].text for i in (3, 21)] == ["this is story 3", ""]
-    assert all(found[40 + i].n_removed == 0 for i in range(12))
+    assert all(found[i].n_removed == 0 for i in range(40, 72) if i in found)
 
 
 @pytest.mark.parametrize("operator", [

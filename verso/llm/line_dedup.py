@@ -6,9 +6,11 @@ documents costs no more than a rare one. Lines whose estimate reaches the thresh
 it are counted exactly.
 
 Copies of one document on many sites must not make its own sentences look like boilerplate. So for
-each line, documents with the same longest other line count as one, on the site of the first; a
-document with no other line counts for its own site. Boilerplate itself does not tell documents
-apart: what one search finds is left out of the next, until a search finds nothing new.
+each line, documents with the same longest other line count as one, on the site of the first, and so
+do all documents with no other line. Where the line is itself the longest, copies may differ in the
+rest: it is then compared by how it begins, and if most of these documents agree, the line is their
+own text. Boilerplate itself does not tell documents apart: what one search finds is left out of the
+next, until a search finds nothing new.
 """
 
 from __future__ import annotations
@@ -21,14 +23,17 @@ from verso.session import cut
 LOG2_REGISTERS = 10
 ERROR = 1.04 / 2 ** (LOG2_REGISTERS / 2)
 SALTS = 32
+START = 40  # characters by which edited copies of a line are recognised
 
 
 def _pages(docs: DataFrame) -> DataFrame:
-    """Each document's site, and length and hash of all its lines without blanks at their ends."""
+    """Each document's site, and length, hash and hash of the start of all its lines without blanks at their ends."""
     lines = F.transform(F.split("text", "\n", -1), lambda x: F.trim(x))
     return docs.where("text IS NOT NULL").select(
         "doc_id", F.coalesce("source", F.lit("")).alias("site"),
-        F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("line"))).alias("lines"),
+        F.transform(lines, lambda x: F.struct(
+            F.length(x).alias("n"), F.xxhash64(x).alias("line"), F.xxhash64(F.substring(x, 1, START)).alias("start")
+        )).alias("lines"),
     )
 
 
@@ -52,24 +57,30 @@ def _shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     found = pages.join(shared, "doc_id").select("doc_id", "site", "lines", "shared", own.alias("own"))
     found = found.select("doc_id", "site", "own", "lines", F.explode("shared").alias("at"))
     return found.select("doc_id", "site", "own", "at", F.col("lines")[F.col("at")].alias("x")).select(
-        "doc_id", "site", "own", "at", "x.n", "x.line"
+        "doc_id", "site", "own", "at", "x.n", "x.line", "x.start"
     )
 
 
 def _boilerplate(shared: DataFrame, min_sites: int) -> DataFrame:
     """Lines that stand on ``min_sites`` sites or more, when copies of a document count once."""
     pages = shared.groupBy("doc_id").agg(
-        F.first("site").alias("site"), F.first("own").alias("own"), F.collect_set(F.struct("n", "line")).alias("lines")
+        F.first("site").alias("site"), F.first("own").alias("own"), F.collect_set(F.struct("n", "line", "start")).alias("lines")
     )
     # The two longest lines are enough to know the longest other line of each.
     pages = pages.withColumn("all", F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.array_append("lines", F.col("own"))))
     pages = pages.withColumn("longest", F.array_max("all"))
     pages = pages.withColumn("second", F.array_max(F.array_remove("all", F.col("longest"))))
     rows = pages.select("doc_id", "site", "longest", "second", F.explode("lines").alias("x"))
-    other = F.when(F.col("x") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))["line"]
-    rows = rows.select("doc_id", "site", "x.line", F.coalesce(other, F.xxhash64("site")).alias("body"))
-    first = rows.groupBy("line", "body").agg(F.min_by("site", "doc_id").alias("site"))
-    return first.groupBy("line").agg(F.count_distinct("site").alias("n_sites")).where(F.col("n_sites") >= min_sites)
+    top = F.col("x") == F.col("longest")
+    body = F.when(top, F.coalesce("second.start", F.lit(0))).otherwise(F.col("longest.line"))
+    rows = rows.select("doc_id", "site", "x.line", top.alias("top"), body.alias("body"))
+    first = rows.groupBy("line", "top", "body").agg(F.min_by("site", "doc_id").alias("site"), F.count("*").alias("n"))
+    found = first.groupBy("line").agg(
+        F.count_distinct(F.when(~F.col("top"), F.col("site"))).alias("below"), F.count_distinct("site").alias("n_sites"),
+        F.sum(F.when(F.col("top"), F.col("n"))).alias("n_top"), F.max(F.when(F.col("top"), F.col("n"))).alias("alike"),
+    )
+    varied = (F.col("n_sites") >= min_sites) & (2 * F.col("alike") <= F.col("n_top"))
+    return found.where((F.col("below") >= min_sites) | varied).select("line")
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
