@@ -8,16 +8,19 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from tests.conftest import tables_dir
 from tests.llm.corpus import LETTERS, WORD, lower, made_up_texts, table
+from verso.llm import language_model
+from verso.llm.arrays import blocks
 from verso.llm.decontamination import benchmark_matches
 from verso.llm.direct_codes import DirectCodes, encode
 from verso.llm.language_id import identify, train
-from verso.llm.language_model import score_documents
+from verso.llm.language_model import CLASSES, FEATURES, score_documents
 from verso.llm.packing import pack_documents, plan_sequences
 from verso.llm.token_files import SHARD_SCHEMA, TokenShard, document_index, write_token_files
 from verso.llm.tokens import tokenizer_json
@@ -100,6 +103,18 @@ def test_language_model(docs, texts):
     assert len(score_documents(docs, docs.where("false")).collect()) == len(texts)
 
 
+def test_every_token_trains_the_weights(monkeypatch):
+    used = []
+    monkeypatch.setattr(language_model.Model, "exponents", lambda self, rows, weights: used.append(rows) or np.zeros((rows.shape[1], CLASSES)))
+    none = np.zeros(0, np.uint64)
+    model = language_model.Model(0, 0, none, none, none, none, none, none)
+    (block,) = blocks([pa.record_batch([pa.array([1]), pa.array(["one two three " * 100])], names=["doc_id", "text"])])
+    state = np.zeros((FEATURES, CLASSES)), np.zeros(FEATURES), np.zeros(FEATURES)
+    for turn in range(2):
+        language_model._descend(model, *state, block, turn, 2)
+    assert sum(rows.shape[1] for rows in used) == 301 and state[1].sum() == 3 * 301
+
+
 def test_direct_codes_read_any_value():
     values = np.array([0, 255, 256, 65_535, 65_536, 2**32 - 1, *range(300)] * 5, dtype=np.uint32)
     codes = DirectCodes(encode(values))

@@ -6,7 +6,7 @@ Classes are predicted by a softmax over hashed features: the previous token, the
 (skipping one), and the classes of both. Within a class, tokens are as likely as they are frequent.
 
 All counts cover the whole training text. Weights are trained by gradient steps in every partition
-from common weights; Spark then averages the partitions' weights, feature by feature.
+from common weights, with every token in one of the rounds; Spark then averages the partitions' weights, feature by feature.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ FEATURES = 1 << 13
 COMMON = 1 << 17  # tokens whose counts are sent to every task; the others are looked up by a join
 CHUNK = 256  # rows of weights that travel together
 STEP = 2048  # tokens handled at once
-EVERY = 16  # one in so many tokens is used for the gradient in a round
 END = np.array([0x5851F42D4C957F2D], dtype=U64)
 
 
@@ -134,12 +133,13 @@ def _start(counts: DataFrame) -> Model:
     )
 
 
-def _descend(model: Model, weights: np.ndarray, seen: np.ndarray, squares: np.ndarray, block: Texts, turn: int) -> None:
-    """Gradient steps on one in ``EVERY`` tokens of a block; changes the arrays in place."""
+def _descend(model: Model, weights: np.ndarray, seen: np.ndarray, squares: np.ndarray, block: Texts,
+             turn: int, rounds: int) -> None:
+    """Gradient steps on this turn's tokens of a block, one in ``rounds``; changes the arrays in place."""
     found, ending, first = tokens(block)
     classes = model.classes(*model.look_up(found), ending)
-    features = model.features(found, classes, first)[:, turn::EVERY]
-    target = classes[turn::EVERY]
+    features = model.features(found, classes, first)[:, turn::rounds]
+    target = classes[turn::rounds]
     for a in range(0, len(target), STEP):
         rows, y = features[:, a : a + STEP], target[a : a + STEP]
         slope = np.exp(model.exponents(rows, weights))
@@ -154,7 +154,7 @@ def _descend(model: Model, weights: np.ndarray, seen: np.ndarray, squares: np.nd
             seen[which] += n
 
 
-def _train_round(docs: DataFrame, model: Model, turn: int) -> Model:
+def _train_round(docs: DataFrame, model: Model, turn: int, rounds: int) -> Model:
     """One pass of every partition from the same weights, then their average by use of each feature."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     n_chunks = FEATURES // CHUNK
@@ -164,7 +164,7 @@ def _train_round(docs: DataFrame, model: Model, turn: int) -> Model:
         weights, seen = base.weights.copy(), np.zeros(FEATURES, dtype=np.float32)
         squares = np.zeros(FEATURES, dtype=np.float32)
         for block in blocks(batches):
-            _descend(base, weights, seen, squares, block, turn)
+            _descend(base, weights, seen, squares, block, turn, rounds)
         if seen.any():
             moved = np.column_stack([(weights - base.weights) * seen[:, None], seen]).astype("<f4")
             yield pa.record_batch(
@@ -204,7 +204,7 @@ def score_documents(docs: DataFrame, training: DataFrame, rounds: int = 2) -> Da
     counts = cut(count_tokens(training))
     model = _start(counts)
     for turn in range(rounds):
-        model = _train_round(training, model, turn)
+        model = _train_round(training, model, turn, rounds)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
