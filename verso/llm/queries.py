@@ -13,11 +13,15 @@ from verso.llm.exact_dedup import exact_duplicates as _exact_duplicates
 from verso.llm.language_id import fold, identify, train
 from verso.llm.language_model import score_documents
 from verso.llm.line_dedup import drop_boilerplate
+from verso.llm.merkle_manifest import check_against_manifest
 from verso.llm.packing import pack_documents
 from verso.llm.passage_dedup import drop_repeated_passages
+from verso.llm.quality import score_quality
+from verso.llm.quality import train as train_quality
 from verso.llm.shingle_join import near_duplicates
 from verso.llm.token_files import document_index, write_token_files
 from verso.llm.tokens import tokenizer_json
+from verso.llm.vector_codes import encode_vectors
 from verso.session import checkpoint_dir
 
 END_ID = 2
@@ -92,3 +96,24 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a third of them is held out of training."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    return score_quality(docs, train_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, checked against a copy in which a fifth of the texts lost their capitals."""
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return check_against_manifest(documents(spark, tables_dir), F.when(fold(F.col("doc_id"), 5) == 0, lowered).otherwise(F.col("text")))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of four bytes for all vectors, with what the coding loses per vector and label."""
+    return encode_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
