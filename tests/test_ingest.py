@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from verso.operators import catalog
 from verso.operators.history import Ancestry
 from verso.plans.ingest import ingest
+from verso.sources import history_log
 from verso.sources.tables import History, read_raw, read_table
 
 
@@ -24,7 +25,8 @@ def test_second_run_publishes_nothing(spark, small, tmp_path):
     for r in first.values():
         if resolved[(r.source_url, r.fetched_at)] != "OK":
             assert r.status == resolved[(r.source_url, r.fetched_at)] and r.path is None
-    stored = new_h.write(str(tmp_path / "history"))
+    history_log.append(new_h, str(tmp_path / "history"))
+    stored = history_log.read(h, str(tmp_path / "history"))
     _, again = ingest(stored, Ancestry.of(stored), responses, payload_rows, targets)
     assert again.where(F.col("status") == "PUBLISHED").count() == 0
     second = {(r.target_id, r.fetched_at): r.status for r in again.collect()}

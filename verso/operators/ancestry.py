@@ -21,13 +21,65 @@ from ..sources.tables import History
 HOPS = 3
 
 
+def _place(nodes: DataFrame) -> DataFrame:
+    """The line of each commit, and how many steps it stands from that line's first commit."""
+    present = nodes.select(F.col("commit_sha").alias("parent_sha"))
+    heirs = (
+        nodes.groupBy("parent_sha")
+        .agg(F.min("commit_sha").alias("commit_sha"))
+        .join(present, "parent_sha", "left_semi")
+        .select("commit_sha", F.col("parent_sha").alias("up"))
+    )
+    at = cut(
+        nodes.join(heirs, "commit_sha", "left").select(
+            "commit_sha", "parent_sha", "generation", F.coalesce("up", "commit_sha").alias("line"),
+            F.col("up").isNotNull().cast("long").alias("steps"),
+        )
+    )
+    reach = 1
+    # A commit that has gone fewer steps than a round allows stands at the start of its line.
+    while not at.where(F.col("steps") == reach).isEmpty():
+        hop = at.select(F.col("commit_sha").alias("line"), F.col("line").alias("next"), F.col("steps").alias("more"))
+        for _ in range(HOPS):
+            at = at.join(hop, "line").select(
+                "commit_sha", "parent_sha", "generation", F.col("next").alias("line"),
+                (F.col("steps") + F.col("more")).alias("steps"),
+            )
+        at = cut(at)
+        reach *= HOPS + 1
+    return at
+
+
+def _fork_levels(new: DataFrame, placed: DataFrame, known: list[DataFrame]) -> list[DataFrame]:
+    """The forks below the lines that start in ``new``; ``known`` has those of all other lines in ``placed``."""
+    entry = placed.select(
+        F.col("commit_sha").alias("parent_sha"), F.col("line").alias("into"),
+        (F.col("generation") - F.col("steps")).alias("since"), F.col("generation").alias("upto"),
+        (F.col("steps") + 1).alias("commits"),
+    )
+    level = cut(new.where(F.col("steps") == 0).select("line", "parent_sha").join(entry, "parent_sha").drop("parent_sha"))
+    levels = []
+    while not level.isEmpty():
+        every = known[len(levels)].unionByName(level) if len(levels) < len(known) else level
+        levels.append(level)
+        onward = every.select(
+            F.col("line").alias("into"), F.col("into").alias("next"), "since", "upto", F.col("commits").alias("more")
+        )
+        level = cut(
+            level.select("line", "into", "commits").join(onward, "into").select(
+                "line", F.col("next").alias("into"), "since", "upto", (F.col("commits") + F.col("more")).alias("commits")
+            )
+        )
+    return levels
+
+
 class Ancestry:
     """Lines over the parent links of ``commits`` (one row per commit_sha), built on first use."""
 
-    def __init__(self, commits: DataFrame):
+    def __init__(self, commits: DataFrame, placed: DataFrame | None = None, forks: list[DataFrame] | None = None):
         self.nodes = commits.select("commit_sha", "repo", "parent_sha", "generation")
-        self._placed: DataFrame | None = None
-        self._forks: list[DataFrame] | None = None
+        self._placed = placed
+        self._forks = forks
 
     @classmethod
     def of(cls, h: History) -> "Ancestry":
@@ -37,31 +89,7 @@ class Ancestry:
     def placed(self) -> DataFrame:
         """(commit_sha, parent_sha, generation, line, steps): steps counts from the line's first commit."""
         if self._placed is None:
-            present = self.nodes.select(F.col("commit_sha").alias("parent_sha"))
-            heirs = (
-                self.nodes.groupBy("parent_sha")
-                .agg(F.min("commit_sha").alias("commit_sha"))
-                .join(present, "parent_sha", "left_semi")
-                .select("commit_sha", F.col("parent_sha").alias("up"))
-            )
-            at = cut(
-                self.nodes.join(heirs, "commit_sha", "left").select(
-                    "commit_sha", "parent_sha", "generation", F.coalesce("up", "commit_sha").alias("line"),
-                    F.col("up").isNotNull().cast("long").alias("steps"),
-                )
-            )
-            reach = 1
-            # A commit that has gone fewer steps than a round allows stands at the start of its line.
-            while not at.where(F.col("steps") == reach).isEmpty():
-                hop = at.select(F.col("commit_sha").alias("line"), F.col("line").alias("next"), F.col("steps").alias("more"))
-                for _ in range(HOPS):
-                    at = at.join(hop, "line").select(
-                        "commit_sha", "parent_sha", "generation", F.col("next").alias("line"),
-                        (F.col("steps") + F.col("more")).alias("steps"),
-                    )
-                at = cut(at)
-                reach *= HOPS + 1
-            self._placed = at
+            self._placed = _place(self.nodes)
         return self._placed
 
     @property
@@ -71,27 +99,27 @@ class Ancestry:
         Rows are (line, into, since, upto, commits); commits counts those passed on the way.
         """
         if self._forks is None:
-            entry = self.placed.select(
-                F.col("commit_sha").alias("parent_sha"), F.col("line").alias("into"),
-                (F.col("generation") - F.col("steps")).alias("since"), F.col("generation").alias("upto"),
-                (F.col("steps") + 1).alias("commits"),
-            )
-            level = cut(
-                self.placed.where(F.col("steps") == 0).select("line", "parent_sha").join(entry, "parent_sha").drop("parent_sha")
-            )
-            self._forks = []
-            while not level.isEmpty():
-                self._forks.append(level)
-                onward = level.select(
-                    F.col("line").alias("into"), F.col("into").alias("next"), "since", "upto", F.col("commits").alias("more")
-                )
-                level = cut(
-                    level.select("line", "into", "commits").join(onward, "into").select(
-                        "line", F.col("next").alias("into"), "since", "upto", (F.col("commits") + F.col("more")).alias("commits")
-                    )
-                )
+            self._forks = _fork_levels(self.placed, self.placed, [])
         return self._forks
 
+    def growth(self, new: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """``placed`` and ``forks`` of ``new`` commits alone, where they continue or leave the lines known here.
+
+        No commit known here may have its parent among the new ones.
+        """
+        own = _place(new.select("commit_sha", "parent_sha", "generation"))
+        taken = self.placed.where(F.col("steps") > 0).select("parent_sha")
+        ends = self.placed.select(
+            F.col("commit_sha").alias("parent_sha"), F.col("line").alias("onto"), (F.col("steps") + 1).alias("before")
+        ).join(taken, "parent_sha", "left_anti")
+        # Of the new lines that start at the end of a known one, the first by name continues it.
+        joined = own.where(F.col("steps") == 0).groupBy("parent_sha").agg(F.min("line").alias("line")).join(ends, "parent_sha")
+        placed = cut(own.join(joined.drop("parent_sha"), "line", "left").select(
+            "commit_sha", "parent_sha", "generation", F.coalesce("onto", "line").alias("line"),
+            (F.col("steps") + F.coalesce("before", F.lit(0))).alias("steps"),
+        ))
+        return placed, _fork_levels(placed, self.placed.unionByName(placed), self.forks)
+
     def segments(self, heads: DataFrame) -> DataFrame:
         """(head_sha, head_generation, line, since, upto) for each distinct ``head_sha`` that is a commit."""
         own = self.placed.select(

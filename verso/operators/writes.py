@@ -341,14 +341,8 @@ def materialize(c: Commits) -> Commits:
 
 
 def apply_commits(h: History, c: Commits, new_blobs: DataFrame) -> History:
-    """The history with new commits, changes and blobs appended and the moved refs replaced."""
-    refs = h.refs.join(c.heads.select("repo", "ref"), ["repo", "ref"], "left_anti").unionByName(c.heads)
-    return h.replace(
-        commits=h.commits.unionByName(c.commits),
-        file_changes=h.file_changes.unionByName(c.changes),
-        blobs=h.blobs.unionByName(new_blobs.select("blob_sha", "size", "content")),
-        refs=refs,
-    )
+    """The history with new commits, changes and blobs, and the branches moved to them."""
+    return h.add(commits=c.commits, file_changes=c.changes, blobs=new_blobs, refs=c.heads)
 
 
 def _changes_of(entries: DataFrame) -> DataFrame:
@@ -421,14 +415,21 @@ def create_branches(h: History, requests: DataFrame) -> tuple[History, DataFrame
         F.when(F.col("status") == OK, F.concat(F.lit(HEADS), "branch")).alias("ref"),
         F.when(F.col("status") == OK, F.col("base_head_sha")).alias("head_sha"),
     )
-    return h.replace(refs=h.refs.unionByName(new_refs)), result
+    return h.add(refs=new_refs), result
+
+
+def _deleted(requests: DataFrame) -> DataFrame:
+    """Rows that delete the branches of requests: refs without a commit."""
+    return requests.select(
+        "repo", F.concat(F.lit(HEADS), "branch").alias("ref"), F.lit(None).cast("string").alias("head_sha"),
+        F.col("requested_at").alias("updated_at"),
+    )
 
 
 def delete_branches(h: History, requests: DataFrame) -> tuple[History, DataFrame]:
     reqs = requests.where(F.col("action") == "delete_branch")
     final = finalize(check_branches(h, reqs), touched_keys(reqs))
-    gone = final.where(F.col("status") == OK).select("repo", F.concat(F.lit(HEADS), "branch").alias("ref"))
-    return h.replace(refs=h.refs.join(gone, ["repo", "ref"], "left_anti")), final.select("request_id", "status")
+    return h.add(refs=_deleted(final.where(F.col("status") == OK))), final.select("request_id", "status")
 
 
 def _number_prs(h: History, ok: DataFrame) -> DataFrame:
@@ -452,7 +453,7 @@ def open_pull_requests(h: History, requests: DataFrame) -> tuple[History, DataFr
     final = finalize(check_pull_requests(h, reqs), _pr_keys(reqs))
     numbered = _number_prs(h, final.where(F.col("status") == OK))
     result = final.select("request_id", "status", "repo").join(numbered.select("request_id", "number"), "request_id", "left")
-    return h.replace(pull_requests=h.pull_requests.unionByName(_pr_rows(numbered))), result
+    return h.add(pull_requests=_pr_rows(numbered)), result
 
 
 def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tuple[History, DataFrame]:
@@ -485,12 +486,9 @@ def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tupl
         "repo", F.concat(F.lit(HEADS), "branch").alias("ref"), F.col("base_head_sha").alias("head_sha"),
         F.col("requested_at").alias("updated_at"),
     )
-    deleted = branches.join(ok_ids, "request_id", "left_semi").where(F.col("action") == "delete_branch").select(
-        "repo", F.concat(F.lit(HEADS), "branch").alias("ref")
-    )
+    deleted = _deleted(branches.join(ok_ids, "request_id", "left_semi").where(F.col("action") == "delete_branch"))
     numbered = _number_prs(h, prs.join(ok_ids, "request_id", "left_semi"))
-    refs = h2.refs.unionByName(created).join(deleted, ["repo", "ref"], "left_anti")
-    h3 = h2.replace(refs=refs, pull_requests=h.pull_requests.unionByName(_pr_rows(numbered)))
+    h3 = h2.add(refs=created.unionByName(deleted), pull_requests=_pr_rows(numbered))
     return h3, status.select("request_id", "action", "status")
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, catalog_analytics, history, payloads, publishing, repo_analytics, writes
-from ..session import fresh_dir, output_dir
+from ..operators.line_index import indexed_ancestry
+from ..session import cut, fresh_dir, output_dir
+from ..sources import history_log
 from ..sources.tables import KEYS, History, read_raw, read_table
 
 
@@ -43,9 +45,14 @@ def _ok_urls(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("status") == catalog.OK).select(F.col("download_url").alias("url"))
 
 
+def _kept(spark: SparkSession, d: str, name: str) -> str:
+    """The folder in which all runs over the tables in ``d`` keep a derived table."""
+    return f"{output_dir(spark)}/{name}/{hashlib.sha256(d.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _history(spark: SparkSession, d: str) -> tuple[History, history.Ancestry]:
     h = History.load(spark, d)
-    return h, history.Ancestry.of(h)
+    return h, indexed_ancestry(h, _kept(spark, d, "commit_lines"))
 
 
 def _lookups(spark: SparkSession, d: str, kind: str | None = None) -> DataFrame:
@@ -433,28 +440,25 @@ def heavy_paths_approx(spark: SparkSession, d: str) -> DataFrame:
     return repo_analytics.heavy_paths(read_table(spark, d, "file_changes"))
 
 
-# Writes: each returns one outcome per request and writes the new history, refs last.
+# Writes: each returns one outcome per request and stores what it adds to the history, refs last.
 
 def _write_requests(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "write_requests")
 
 
 def _publish(new_h: History, result: DataFrame, name: str) -> DataFrame:
-    """Write the per-request results, then the new history with refs last; return the results."""
+    """Write the results, then what the history gained as a batch of rows; return the results."""
     base = fresh_dir(result.sparkSession, name)
     result.write.mode("overwrite").parquet(f"{base}/results")
-    new_h.write(f"{base}/history")
+    history_log.append(new_h, f"{base}/history")
     return result.sparkSession.read.parquet(f"{base}/results").select(*result.columns)
 
 
 def stage_blobs(spark: SparkSession, d: str) -> DataFrame:
     h = History.load(spark, d)
     entries = writes.file_entries(_write_requests(spark, d).where(F.col("action").isin(*writes.FILE_ACTIONS)))
-    new = writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content"))
-    base = fresh_dir(spark, "stage_blobs")
-    new.write.mode("overwrite").parquet(f"{base}/new_blobs")
-    staged = spark.read.schema(new.schema).parquet(f"{base}/new_blobs")
-    return staged.select("blob_sha", "size")
+    new = cut(writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
+    return _publish(h.add(blobs=new), new.select("blob_sha", "size"), "stage_blobs")
 
 
 def apply_changes(spark: SparkSession, d: str) -> DataFrame:
@@ -548,7 +552,7 @@ def materialize_current_files(spark: SparkSession, d: str) -> DataFrame:
     from ..streaming.jobs import materialize_current_files as merge
 
     h, anc = _history(spark, d)
-    return merge(h, anc, f"{output_dir(spark)}/current_files/{hashlib.sha256(d.rstrip('/').encode()).hexdigest()[:16]}")
+    return merge(h, anc, _kept(spark, d, "current_files"))
 
 
 def poll_schedule_forecast(spark: SparkSession, d: str) -> DataFrame:

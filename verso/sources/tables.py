@@ -6,7 +6,7 @@ deduplicated on their key: rows equal in the key are identical, so one copy is k
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -83,11 +83,22 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name, dedupe=False)
 
 
+# Tables of the history in which a new row takes the place of the one with its key.
+KEYED = ("refs", "pull_requests", "repos")
+
+
+def override(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of a keyed table after ``new`` ones; a ref without a commit is deleted."""
+    rows = old.join(new.select(*KEYS[table]), KEYS[table], "left_anti").unionByName(new.select(*old.columns))
+    return rows.where("head_sha IS NOT NULL") if table == "refs" else rows
+
+
 @dataclass(frozen=True)
 class History:
     """The file history: repositories, refs, commits, file changes, blobs and pull requests.
 
     A plain holder of DataFrames; writers return a new ``History`` and change nothing in place.
+    ``added`` holds the rows that writers added to it, by table, which is all that has to be stored.
     """
 
     repos: DataFrame
@@ -96,6 +107,7 @@ class History:
     file_changes: DataFrame
     blobs: DataFrame
     pull_requests: DataFrame
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
     TABLES = ("repos", "refs", "commits", "file_changes", "blobs", "pull_requests")
 
@@ -104,14 +116,24 @@ class History:
         return cls(*(read_table(spark, tables_dir, t) for t in cls.TABLES))
 
     def replace(self, **tables: DataFrame) -> "History":
-        values = {t: getattr(self, t) for t in self.TABLES}
-        values.update(tables)
-        return History(**values)
-
-    def write(self, path: str) -> "History":
-        """Write every table under ``path``; refs last, so a stop before then leaves old heads valid."""
-        spark = self.repos.sparkSession
-        order = ("blobs", "commits", "file_changes", "pull_requests", "repos", "refs")
-        for t in order:
-            getattr(self, t).write.mode("overwrite").parquet(f"{path}/{t}.parquet")
-        return History(*(spark.read.schema(SCHEMAS[t]).parquet(f"{path}/{t}.parquet") for t in self.TABLES))
+        """The same history with other DataFrames for some tables."""
+        return replace(self, **tables)
+
+    def add(self, **rows: DataFrame) -> "History":
+        """The history after new rows.
+
+        In ``refs``, ``pull_requests`` and ``repos`` a row replaces the one with its key, and a ref with a
+        null ``head_sha`` deletes it. Rows of the other tables must be new.
+        """
+        tables, added = {}, dict(self.added)
+        for table, new in rows.items():
+            old = getattr(self, table)
+            tables[table] = override(table, old, new) if table in KEYED else old.unionByName(new.select(*old.columns))
+            if table not in added:
+                added[table] = new
+            elif table in KEYED:
+                earlier = added[table].join(new.select(*KEYS[table]), KEYS[table], "left_anti")
+                added[table] = earlier.unionByName(new.select(*earlier.columns))
+            else:
+                added[table] = added[table].unionByName(new)
+        return replace(self, added=added, **tables)

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog, history, writes
 from ..operators.history import Ancestry
+from ..operators.line_index import indexed_ancestry
 from ..session import cut
+from ..sources import history_log
 from ..sources.tables import SCHEMAS, History
 from . import store
 
@@ -185,33 +187,15 @@ def stream_current_files(
 
 # Ingest and write requests as streams.
 
-def _history_root_version(spark: SparkSession, root: str) -> list[int]:
-    fs, p, jvm = store._fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "refs.parquet/_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _history_before(spark: SparkSession, start: History, root: str, batch_id: int) -> History:
-    """The history as the batches before ``batch_id`` left it; versions count once refs are written."""
-    vs = [v for v in _history_root_version(spark, root) if v <= batch_id]
-    if not vs:
-        return start
-    base = f"{root}/v={vs[-1]}"
-    return History(*(spark.read.schema(SCHEMAS[t]).parquet(f"{base}/{t}.parquet") for t in History.TABLES))
-
-
 def ingest_stream(
     spark: SparkSession, landing: str, payload_rows: DataFrame, targets: DataFrame, start: History, work: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Run ingest on each micro-batch of landed responses against the history the last batch left."""
+    """Run ingest on each micro-batch of landed responses against the history the last batch left.
+
+    What a batch publishes becomes one batch of a history log, so nothing stored is copied. A batch
+    counts once its refs are written; replayed before that, it starts anew, and after that it is skipped.
+    """
     from ..plans.ingest import ingest
 
     results_root, hist_root = f"{work}/results", f"{work}/history"
@@ -219,12 +203,14 @@ def ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        h = _history_before(s, start, hist_root, batch_id)
+        if batch_id in history_log.complete_batches(s, hist_root):
+            return
+        h = history_log.read(start, hist_root)
         done = _seen_before(s, results_root, r_schema, batch_id).select("source_url", "fetched_at").distinct()
         fresh = batch.join(done, ["source_url", "fetched_at"], "left_anti")
-        new_h, result = ingest(h, Ancestry.of(h), fresh, payload_rows, targets)
+        new_h, result = ingest(h, indexed_ancestry(h, f"{work}/lines"), fresh, payload_rows, targets)
         _record(result, results_root, batch_id)
-        new_h.write(f"{hist_root}/v={batch_id + 1}")
+        history_log.append(new_h, hist_root, batch_id)
 
     _run(_landing(spark, "catalog_responses", landing, files_per_batch), handle, f"{work}/checkpoint")
     return _all_seen(spark, results_root, r_schema)
@@ -232,7 +218,7 @@ def ingest_stream(
 
 def ingest_stream_history(spark: SparkSession, start: History, work: str) -> History:
     """The history after the last completed batch of ``ingest_stream``."""
-    return _history_before(spark, start, f"{work}/history", 1 << 62)
+    return history_log.read(start, f"{work}/history")
 
 
 def stream_write_requests(spark: SparkSession, landing: str, start: History, work: str, files_per_batch: int = 1) -> DataFrame:
@@ -242,12 +228,14 @@ def stream_write_requests(spark: SparkSession, landing: str, start: History, wor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        h = _history_before(s, start, hist_root, batch_id)
+        if batch_id in history_log.complete_batches(s, hist_root):
+            return
+        h = history_log.read(start, hist_root)
         done = _seen_before(s, results_root, r_schema, batch_id).select("request_id")
         fresh = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        new_h, result = writes.apply_write_requests(h, Ancestry.of(h), fresh)
+        new_h, result = writes.apply_write_requests(h, indexed_ancestry(h, f"{work}/lines"), fresh)
         _record(result, results_root, batch_id)
-        new_h.write(f"{hist_root}/v={batch_id + 1}")
+        history_log.append(new_h, hist_root, batch_id)
 
     _run(_landing(spark, "write_requests", landing, files_per_batch), handle, f"{work}/checkpoint")
     return _all_seen(spark, results_root, r_schema)
