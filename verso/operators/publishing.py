@@ -59,7 +59,7 @@ def latest_pointers(new_ok: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _is_data_file(path: F.Column, data_dir: F.Column, prefix: F.Column) -> F.Column:
+def is_data_file(path: F.Column, data_dir: F.Column, prefix: F.Column) -> F.Column:
     """A path directly in data_dir named prefix + anything + '.csv'."""
     start = F.concat(data_dir, F.lit("/"))
     name = F.substring(path, F.length(start) + 1, 1 << 30)
@@ -72,25 +72,25 @@ def _is_data_file(path: F.Column, data_dir: F.Column, prefix: F.Column) -> F.Col
     )
 
 
-def _folder() -> F.Column:
+def parent_folder() -> F.Column:
     """The one directory that directly holds a changed path, as keys of ``changes_for``."""
     return F.array(F.regexp_extract("path", "(?s)^(.*)/", 1))
 
 
-def _name_in(path: F.Column, data_dir: F.Column) -> F.Column:
+def name_in(path: F.Column, data_dir: F.Column) -> F.Column:
     return F.substring(path, F.length(data_dir) + 2, 1 << 30)
 
 
 def pointer_consistency(h: History, anc: Ancestry, targets: DataFrame) -> DataFrame:
     """Compare each target's latest.json with the data files live on its branch."""
     t = target_heads(h, targets).where(F.col("head_sha").isNotNull())
-    live = cut(live_files(changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), _folder())).select(
+    live = cut(live_files(changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), parent_folder())).select(
         "head_sha", F.col("path").alias("data_dir"), F.col("file").alias("path"), "blob_sha", "generation"
     ))
     files = (
         t.join(live, ["head_sha", "data_dir"])
-        .where(_is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
-        .select("target_id", _name_in(F.col("path"), F.col("data_dir")).alias("name"), "generation")
+        .where(is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
+        .select("target_id", name_in(F.col("path"), F.col("data_dir")).alias("name"), "generation")
     )
     pointers = live.where(F.col("path") == F.concat(F.col("data_dir"), F.lit("/latest.json"))).drop("path", "generation")
     pointer = (
@@ -128,11 +128,11 @@ def pointer_consistency(h: History, anc: Ancestry, targets: DataFrame) -> DataFr
 def _target_data_changes(h: History, anc: Ancestry, targets: DataFrame) -> DataFrame:
     """Changes in each target branch's history that set a data file of the target."""
     t = target_heads(h, targets).where(F.col("head_sha").isNotNull())
-    changes = changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), _folder())
+    changes = changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), parent_folder())
     return (
         t.select("target_id", "head_sha", "data_dir", "file_prefix")
         .join(changes.withColumnRenamed("path", "data_dir").withColumnRenamed("file", "path"), ["head_sha", "data_dir"])
-        .where(F.col("blob_sha").isNotNull() & _is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
+        .where(F.col("blob_sha").isNotNull() & is_data_file(F.col("path"), F.col("data_dir"), F.col("file_prefix")))
     )
 
 

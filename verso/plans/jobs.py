@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, catalog_analytics, history, payloads, publishing, repo_analytics, writes
+from ..operators import catalog, catalog_analytics, datasets, history, payloads, publishing, repo_analytics, writes
 from ..operators.line_index import indexed_ancestry
 from ..session import cut, fresh_dir, output_dir
 from ..sources import history_log
@@ -524,6 +524,27 @@ def validate_write_requests(spark: SparkSession, d: str) -> DataFrame:
     return checked
 
 
+# Published datasets as data.
+
+def _parsed_files(spark: SparkSession, d: str) -> DataFrame:
+    """All data files read once and stored: records, files, and the quarantine of unreadable ones, in parts by kind."""
+    h, anc = _history(spark, d)
+    files = datasets.live_data_files(h, anc, read_table(spark, d, "ingest_targets"))
+    return _persist(datasets.parse_data_files(h, files), "dataset_records", partition_by="kind")
+
+
+def dataset_records(spark: SparkSession, d: str) -> DataFrame:
+    """The records of every published data file."""
+    return _parsed_files(spark, d).where(F.col("kind") == datasets.RECORD).select(
+        "target_id", "path", "version", "row_no", "columns", "fields"
+    )
+
+
+def dataset_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    """The records that each published version of a dataset added and removed."""
+    return datasets.change_feed(_parsed_files(spark, d))
+
+
 # Publishing.
 
 def _ingest_inputs(spark: SparkSession, d: str):
