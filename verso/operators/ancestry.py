@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut
+from ..session import stored
 from ..sources.tables import History
 
 HOPS = 3
@@ -30,7 +30,7 @@ def _place(nodes: DataFrame) -> DataFrame:
         .join(present, "parent_sha", "left_semi")
         .select("commit_sha", F.col("parent_sha").alias("up"))
     )
-    at = cut(
+    at = stored(
         nodes.join(heirs, "commit_sha", "left").select(
             "commit_sha", "parent_sha", "generation", F.coalesce("up", "commit_sha").alias("line"),
             F.col("up").isNotNull().cast("long").alias("steps"),
@@ -45,7 +45,7 @@ def _place(nodes: DataFrame) -> DataFrame:
                 "commit_sha", "parent_sha", "generation", F.col("next").alias("line"),
                 (F.col("steps") + F.col("more")).alias("steps"),
             )
-        at = cut(at)
+        at = stored(at)
         reach *= HOPS + 1
     return at
 
@@ -57,7 +57,7 @@ def _fork_levels(new: DataFrame, placed: DataFrame, known: list[DataFrame]) -> l
         (F.col("generation") - F.col("steps")).alias("since"), F.col("generation").alias("upto"),
         (F.col("steps") + 1).alias("commits"),
     )
-    level = cut(new.where(F.col("steps") == 0).select("line", "parent_sha").join(entry, "parent_sha").drop("parent_sha"))
+    level = stored(new.where(F.col("steps") == 0).select("line", "parent_sha").join(entry, "parent_sha").drop("parent_sha"))
     levels = []
     while not level.isEmpty():
         every = known[len(levels)].unionByName(level) if len(levels) < len(known) else level
@@ -65,7 +65,7 @@ def _fork_levels(new: DataFrame, placed: DataFrame, known: list[DataFrame]) -> l
         onward = every.select(
             F.col("line").alias("into"), F.col("into").alias("next"), "since", "upto", F.col("commits").alias("more")
         )
-        level = cut(
+        level = stored(
             level.select("line", "into", "commits").join(onward, "into").select(
                 "line", F.col("next").alias("into"), "since", "upto", (F.col("commits") + F.col("more")).alias("commits")
             )
@@ -114,7 +114,7 @@ class Ancestry:
         ).join(taken, "parent_sha", "left_anti")
         # Of the new lines that start at the end of a known one, the first by name continues it.
         joined = own.where(F.col("steps") == 0).groupBy("parent_sha").agg(F.min("line").alias("line")).join(ends, "parent_sha")
-        placed = cut(own.join(joined.drop("parent_sha"), "line", "left").select(
+        placed = stored(own.join(joined.drop("parent_sha"), "line", "left").select(
             "commit_sha", "parent_sha", "generation", F.coalesce("onto", "line").alias("line"),
             (F.col("steps") + F.coalesce("before", F.lit(0))).alias("steps"),
         ))

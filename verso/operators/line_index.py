@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut
+from ..session import stored
 from ..sources.history_log import batches
 from ..sources.tables import History
 from .ancestry import Ancestry
@@ -54,7 +54,7 @@ def indexed_ancestry(h: History, folder: str) -> Ancestry:
     if known is not None:
         row = ["commit_sha", "parent_sha", "generation"]
         sides = h.commits.select(*row, F.lit(1).alias("side")).unionByName(known.placed.select(*row, F.lit(2).alias("side")))
-        unequal = cut(sides.groupBy(*row).agg(F.bit_or("side").alias("side")).where("side < 3"))
+        unequal = stored(sides.groupBy(*row).agg(F.bit_or("side").alias("side")).where("side < 3"))
         if unequal.isEmpty():
             return known
         new = unequal.where("side = 1").drop("side")

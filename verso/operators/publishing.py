@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import replace_first, seconds_between, utf8_text
-from ..session import cut
+from ..session import stored
 from ..sources.tables import History
 from .history import HEADS, Ancestry, changes_for, contents_of, live_files
 
@@ -84,7 +84,7 @@ def name_in(path: F.Column, data_dir: F.Column) -> F.Column:
 def pointer_consistency(h: History, anc: Ancestry, targets: DataFrame) -> DataFrame:
     """Compare each target's latest.json with the data files live on its branch."""
     t = target_heads(h, targets).where(F.col("head_sha").isNotNull())
-    live = cut(live_files(changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), parent_folder())).select(
+    live = stored(live_files(changes_for(h, anc, t.select("head_sha", F.col("data_dir").alias("path")), parent_folder())).select(
         "head_sha", F.col("path").alias("data_dir"), F.col("file").alias("path"), "blob_sha", "generation"
     ))
     files = (

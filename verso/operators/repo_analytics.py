@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import blob_sha, parent_dirs, seconds_between, strip_prefix
-from ..session import cut
+from ..session import stored
 from ..sources.tables import History
 from .history import HEADS, TAGS, Ancestry, branch_heads, default_heads, tree_at, visible_changes
 
@@ -27,7 +27,7 @@ def pair_stats(anc: Ancestry, pairs: DataFrame) -> DataFrame:
     """
     p = _exists(anc, _exists(anc, pairs.select("a_sha", "b_sha").distinct(), "a_sha"), "b_sha")
     heads = p.select(F.col("a_sha").alias("head_sha")).unionByName(p.select(F.col("b_sha").alias("head_sha")))
-    segments = cut(anc.segments(heads))
+    segments = stored(anc.segments(heads))
     size = F.col("upto") - F.col("since") + 1
     lengths = segments.groupBy("head_sha").agg(F.sum(size).alias("n"))
     sa = segments.select(F.col("head_sha").alias("a_sha"), "line", "since", "upto")

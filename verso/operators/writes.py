@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import blob_sha, parent_dirs
-from ..session import cut
+from ..session import stored
 from ..sources.tables import PERSON, History
 from .history import HEADS, Ancestry, tree_at
 
@@ -118,7 +118,7 @@ def _tree_flags(h: History, anc: Ancestry, entries: DataFrame) -> DataFrame:
     Adds ``live_sha`` (blob of path at the head), ``is_dir`` (some live file lies under path/)
     and ``under_file`` (some proper prefix of path is a live file).
     """
-    tree = cut(
+    tree = stored(
         tree_at(h, anc, entries.where(F.col("head_sha").isNotNull()).select("head_sha"), with_size=False).select(
             "head_sha", "path", "blob_sha"
         )
@@ -187,8 +187,8 @@ def check_commit_files(h: History, anc: Ancestry, requests: DataFrame) -> Checke
     ups = entries.where(F.col("op") == "upsert").select("request_id", "head_sha", "path")
     dels = entries.where(F.col("op") == "delete").select("request_id", "path").withColumn("deleted", F.lit(True))
     heads = r.where(F.col("head_sha").isNotNull()).select("head_sha")
-    tree = cut(tree_at(h, anc, heads, with_size=False).select("head_sha", "path"))
-    entries = cut(entries)
+    tree = stored(tree_at(h, anc, heads, with_size=False).select("head_sha", "path"))
+    entries = stored(entries)
     # (a) an upserted path below a file that stays live (another upsert or an undeleted base file).
     pre = ups.select("request_id", "head_sha", F.explode(parent_dirs("path")).alias("path"))
     a1 = pre.join(ups.select("request_id", "path"), ["request_id", "path"], "left_semi")
@@ -337,7 +337,7 @@ def build_commits(h: History, accepted: DataFrame, changes: DataFrame) -> Commit
 
 def materialize(c: Commits) -> Commits:
     """Cut the lineage of every part of a commit batch, so later writes reuse it."""
-    return Commits(cut(c.commits), cut(c.changes), cut(c.assigned), cut(c.heads))
+    return Commits(stored(c.commits), stored(c.changes), stored(c.assigned), stored(c.heads))
 
 
 def apply_commits(h: History, c: Commits, new_blobs: DataFrame) -> History:
@@ -366,11 +366,11 @@ def write_files(h: History, anc: Ancestry, requests: DataFrame, action: str) ->
     """Apply one kind of file request (create_file, update_file, delete_file or commit_files)."""
     reqs = requests.where(F.col("action") == action)
     checked = check_commit_files(h, anc, reqs) if action == "commit_files" else check_single_files(h, anc, reqs)
-    final = cut(finalize(checked.requests, touched_keys(reqs)))
+    final = stored(finalize(checked.requests, touched_keys(reqs)))
     ok_ids = final.where(F.col("status") == OK).select("request_id")
-    entries = cut(checked.entries.join(ok_ids, "request_id", "left_semi"))
+    entries = stored(checked.entries.join(ok_ids, "request_id", "left_semi"))
     commits = materialize(build_commits(h, _accepted(final), _changes_of(entries)))
-    new_blobs = cut(stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
+    new_blobs = stored(stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
     new_h = apply_commits(h, commits, new_blobs)
     result = final.select("request_id", "status").join(
         commits.assigned.withColumnRenamed("order_id", "request_id"), "request_id", "left"
@@ -469,18 +469,18 @@ def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tupl
         .unionByName(branches.select(*cols)).unionByName(prs.select(*cols))
     )
     keys = touched_keys(known).unionByName(_pr_keys(prs))
-    final = cut(finalize(pre, keys))
+    final = stored(finalize(pre, keys))
     status = requests.select("request_id", "action", "requested_at", "repo", "branch", "message", "author_name", "author_email").join(
         final, "request_id", "left"
     ).withColumn("status", F.coalesce("status", F.lit(INVALID)))
     ok_ids = status.where(F.col("status") == OK).select("request_id")
     heads = single.requests.select("request_id", "head_sha").unionByName(multi.requests.select("request_id", "head_sha"))
     file_ok = status.where(F.col("action").isin(*FILE_ACTIONS)).join(heads, "request_id")
-    entries = cut(single.entries.unionByName(multi.entries).join(ok_ids, "request_id", "left_semi"))
+    entries = stored(single.entries.unionByName(multi.entries).join(ok_ids, "request_id", "left_semi"))
     commits = materialize(build_commits(h, _accepted(file_ok), _changes_of(entries)))
-    new_blobs = cut(stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
-    branches = cut(branches)
-    prs = cut(prs)
+    new_blobs = stored(stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
+    branches = stored(branches)
+    prs = stored(prs)
     h2 = apply_commits(h, commits, new_blobs)
     created = branches.join(ok_ids, "request_id", "left_semi").where(F.col("action") == "create_branch").select(
         "repo", F.concat(F.lit(HEADS), "branch").alias("ref"), F.col("base_head_sha").alias("head_sha"),

@@ -12,9 +12,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, catalog_analytics, datasets, history, payloads, publishing, repo_analytics, writes
+from ..operators import catalog, catalog_analytics, datasets, history, merging, payloads, publishing, repo_analytics, writes
 from ..operators.line_index import indexed_ancestry
-from ..session import cut, fresh_dir, output_dir
+from ..session import fresh_dir, output_dir, stored
 from ..sources import history_log
 from ..sources.tables import KEYS, History, read_raw, read_table
 
@@ -457,7 +457,7 @@ def _publish(new_h: History, result: DataFrame, name: str) -> DataFrame:
 def stage_blobs(spark: SparkSession, d: str) -> DataFrame:
     h = History.load(spark, d)
     entries = writes.file_entries(_write_requests(spark, d).where(F.col("action").isin(*writes.FILE_ACTIONS)))
-    new = cut(writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
+    new = stored(writes.stage_blobs(h, entries.where(F.col("op") == "upsert").select("content")))
     return _publish(h.add(blobs=new), new.select("blob_sha", "size"), "stage_blobs")
 
 
@@ -512,6 +512,13 @@ def apply_write_requests(spark: SparkSession, d: str) -> DataFrame:
     return out
 
 
+def merge_pull_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Merge open pull requests; the paths that keep others from merging are listed in ``merge_conflicts``."""
+    new_h, result, conflicts = merging.merge_pull_requests(*_history(spark, d))
+    _persist(conflicts, "merge_conflicts")
+    return _publish(new_h, result, "merge_pull_requests")
+
+
 def request_conflicts(spark: SparkSession, d: str) -> DataFrame:
     return writes.request_conflicts(_write_requests(spark, d))
 
@@ -568,6 +575,13 @@ def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
     return _publish(new_h, result, "publish_datasets")
 
 
+def refresh_published_files(spark: SparkSession, d: str) -> DataFrame:
+    from .ingest import refresh_published_files as run
+
+    new_h, result = run(*_ingest_inputs(spark, d))
+    return _publish(new_h, result, "refresh_published_files")
+
+
 def materialize_current_files(spark: SparkSession, d: str) -> DataFrame:
     """Merge the live files of every branch into the table that earlier runs over ``d`` stored."""
     from ..streaming.jobs import materialize_current_files as merge

@@ -46,3 +46,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and continue from that table.
+
+    Like ``cut``, but ``df`` is computed once, and the plan goes on with the table's true size. Spark
+    estimates a join by the product of its inputs, and a checkpoint keeps that estimate: over the steps of
+    an iterative job it grows beyond all bounds, and planning with it. The table stays in the folder.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog, history, writes
 from ..operators.history import Ancestry
 from ..operators.line_index import indexed_ancestry
-from ..session import cut
+from ..session import stored
 from ..sources import history_log
 from ..sources.tables import SCHEMAS, History
 from . import store
@@ -137,8 +137,8 @@ def materialize_current_files(h: History, anc: Ancestry, root: str, version: int
         heads.select("repo", "branch"), ["repo", "branch"], "left_semi"
     )
     # Compare materialised tables: the merged plan is deep, the comparison needs only its rows.
-    merged = cut(keep.unionByName(fresh))
-    heads = cut(heads)
+    merged = stored(keep.unionByName(fresh))
+    heads = stored(heads)
     changed = not (
         merged.exceptAll(prev).isEmpty() and prev.exceptAll(merged).isEmpty()
         and heads.exceptAll(prev_heads).isEmpty() and prev_heads.exceptAll(heads).isEmpty()
