@@ -407,7 +407,7 @@ def apply_changes(h: History, anc: Ancestry, requests: DataFrame) -> DataFrame:
 
 def create_branches(h: History, requests: DataFrame) -> tuple[History, DataFrame]:
     reqs = requests.where(F.col("action") == "create_branch")
-    final = finalize(check_branches(h, reqs), touched_keys(reqs))
+    final = stored(finalize(check_branches(h, reqs), touched_keys(reqs)))
     ok = final.where(F.col("status") == OK)
     new_refs = ok.select("repo", F.concat(F.lit(HEADS), "branch").alias("ref"), F.col("base_head_sha").alias("head_sha"), F.col("requested_at").alias("updated_at"))
     result = final.select(
@@ -428,7 +428,7 @@ def _deleted(requests: DataFrame) -> DataFrame:
 
 def delete_branches(h: History, requests: DataFrame) -> tuple[History, DataFrame]:
     reqs = requests.where(F.col("action") == "delete_branch")
-    final = finalize(check_branches(h, reqs), touched_keys(reqs))
+    final = stored(finalize(check_branches(h, reqs), touched_keys(reqs)))
     return h.add(refs=_deleted(final.where(F.col("status") == OK))), final.select("request_id", "status")
 
 
@@ -450,8 +450,8 @@ def _pr_rows(numbered: DataFrame) -> DataFrame:
 
 def open_pull_requests(h: History, requests: DataFrame) -> tuple[History, DataFrame]:
     reqs = requests.where(F.col("action") == "open_pull_request").withColumn("base_branch", F.coalesce("base_branch", F.lit("main")))
-    final = finalize(check_pull_requests(h, reqs), _pr_keys(reqs))
-    numbered = _number_prs(h, final.where(F.col("status") == OK))
+    final = stored(finalize(check_pull_requests(h, reqs), _pr_keys(reqs)))
+    numbered = stored(_number_prs(h, final.where(F.col("status") == OK)))
     result = final.select("request_id", "status", "repo").join(numbered.select("request_id", "number"), "request_id", "left")
     return h.add(pull_requests=_pr_rows(numbered)), result
 
@@ -487,7 +487,7 @@ def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tupl
         F.col("requested_at").alias("updated_at"),
     )
     deleted = _deleted(branches.join(ok_ids, "request_id", "left_semi").where(F.col("action") == "delete_branch"))
-    numbered = _number_prs(h, prs.join(ok_ids, "request_id", "left_semi"))
+    numbered = stored(_number_prs(h, prs.join(ok_ids, "request_id", "left_semi")))
     h3 = h2.add(refs=created.unionByName(deleted), pull_requests=_pr_rows(numbered))
     return h3, status.select("request_id", "action", "status")
 
