@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
@@ -122,6 +123,46 @@ def test_boilerplate_longer_than_the_text_around_it(spark):
     assert all(found[i].n_removed == 0 for i in range(40, 72) if i in found)
 
 
+@pytest.mark.parametrize("notices", [1, 2])
+def test_boilerplate_that_recurs_within_sites(spark, notices):
+    # Made up: long notices over short stories that all begin alike, and an article copied once, with edits, to every site.
+    long = [f"notice {k}: we and our partners store cookies on your device " * 5 for k in range(notices)]
+    story = "this is the story that page number with the long name "
+    rows = [(10 * s + p, "\n".join([*long, f"{story}{s} {p} tells"]), f"s{s}") for s in range(20) for p in range(10)]
+    article = [f"paragraph {k} of an article that many sites have copied from each other" for k in range(4)]
+    for s in range(20):
+        text = list(article)
+        text[s % 4] += f", edited by site {s}"
+        rows.append((1000 + s, "\n".join(text), f"s{s}"))
+    found = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(found[i].text == f"{story}{i // 10} {i % 10} tells" for i in range(200))
+    assert all(found[i].n_removed == 0 for i in range(1000, 1020))
+
+
+def test_boilerplate_of_random_pages(spark):
+    # Made up: sites put some of their notices on every page, and some pages are copies of pages elsewhere.
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    notices = [" ".join(word() for _ in range(r.choice([1, 8, 30]))) for _ in range(12)]
+    uses = {s: [n for k, n in enumerate(notices) if r.random() < (0.95 if k % 2 else 0.2)] for s in range(16)}
+    pages = []
+    for i in range(400):
+        own = r.choice(pages)[1] if i > 50 and r.random() < 0.3 else [" ".join(word() for _ in range(r.randint(2, 20))) for _ in range(3)]
+        pages.append((i % 16, own))
+    rows = [(i, "\n".join([*uses[s], *own]), f"s{s}") for i, (s, own) in enumerate(pages)]
+    own_lines = {i: set(own) for i, (_, own) in enumerate(pages)}
+    bodies = defaultdict(lambda: defaultdict(set))
+    for i, text, site in rows:
+        for line in text.split("\n"):
+            if line not in own_lines[i]:
+                bodies[line][site].add(tuple(sorted(own_lines[i])))
+    gone = {line for line, sites in bodies.items() if sum(len(b) > 1 for b in sites.values()) >= 10}
+    assert 3 < len(gone) < 12
+    found = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    for i, text, _ in rows:
+        assert found[i].text == "\n".join(x for x in text.split("\n") if x not in gone)
+
+
 @pytest.mark.parametrize("operator", [
     exact_duplicates, drop_repeated_passages, drop_repeated_bytes, near_duplicates, drop_boilerplate])
 def test_empty_table(docs, operator):
