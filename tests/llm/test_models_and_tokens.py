@@ -16,14 +16,14 @@ from corpus_pipeline import keep_known_languages
 from tests.conftest import tables_dir
 from tests.llm.corpus import LETTERS, WORD, lower, made_up_texts, table
 from verso.llm import language_model
-from verso.llm.arrays import blocks
+from verso.llm.arrays import blocks, text_block
 from verso.llm.decontamination import benchmark_matches
 from verso.llm.direct_codes import DirectCodes, encode
 from verso.llm.language_id import identify, train
 from verso.llm.language_model import CLASSES, FEATURES, score_documents
 from verso.llm.packing import pack_documents, plan_sequences
 from verso.llm.token_files import SHARD_SCHEMA, TokenShard, document_index, write_token_files
-from verso.llm.tokens import tokenizer_json
+from verso.llm.tokens import Encoder, tokenizer_json
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +141,15 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
     assert shard.tokens(some, 0, 3).tolist() == _ids("word_bpe_49k.json", {some: texts[some]})[some][:3]
 
 
+@pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_strings_of_special_tokens(name, spaces):
+    # Made up: special tokens spelled out in texts, cut off at their ends, and split over two of them.
+    texts = ["one <|endoftext|> two", "x<|endoftext|><|startoftext|>y", "<|endof", "text|> <|EndOfText|>", "plain words", "", "<|endoftext|>"]
+    ids, first = Encoder(tokenizer_json(name), 2, spaces).encode(text_block(pa.array(range(len(texts))), pa.array(texts)))
+    expected = _ids(name, dict(enumerate(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == list(expected.values())
+
+
 def test_packing_keeps_every_token(docs, texts):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, tokenizer_json("byte_bpe_50k.json"), end_id=2, capacity=64).collect():

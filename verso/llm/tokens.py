@@ -28,10 +28,20 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _with_other_space(block: Texts) -> np.ndarray:
-    """Indices of the documents that hold white space outside ASCII."""
+def _places(data: bytes, text: bytes) -> list[int]:
+    """Where ``text`` starts in ``data``, overlaps included."""
+    found, at = [], data.find(text)
+    while at >= 0:
+        found.append(at)
+        at = data.find(text, at + 1)
+    return found
+
+
+def _not_by_words(block: Texts, special: list[bytes]) -> np.ndarray:
+    """Indices of the documents that hold white space outside ASCII or the string of a special token."""
     padded = np.append(block.data, np.zeros(2, np.uint8))
-    found = []
+    raw = block.data.tobytes()
+    found = [np.array(_places(raw, text), dtype=np.int64) for text in special]
     for lead, tails in _OTHER_SPACE.items():
         at = np.flatnonzero(block.data == lead)
         second, third = padded[at + 1], padded[at + 2]
@@ -46,8 +56,8 @@ class Encoder:
     Built inside a task from the tokenizer's JSON text, so executors need no file. The ids are
     those the tokenizer gives for the whole text. That holds for tokenizers that split before
     white space and between a word and the punctuation after it; ``spaces`` says whether white
-    space counts. Strings of special tokens inside a text are ordinary text. At most
-    ``cache_size`` words are remembered.
+    space counts. The string of a special token inside a text gives that token's id, as in a plain
+    call of the tokenizer. At most ``cache_size`` words are remembered.
     """
 
     def __init__(self, json_text: str, end_id: int, spaces: bool, cache_size: int = 800_000):
@@ -55,7 +65,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(json_text)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._end_id = end_id
         self._spaces = spaces
         self._known: dict[int, bytes] = {}
@@ -144,8 +154,8 @@ class Encoder:
         return self._close(block, ids, piece_ends[pieces.first])
 
     def _close(self, block: Texts, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode anew the documents with unusual white space and put the end id after each document."""
-        whole = _with_other_space(block)
+        """Encode anew, as a whole, the documents that words alone do not settle; put the end id after each document."""
+        whole = _not_by_words(block, self._special)
         end = np.array([self._end_id], dtype="<u4")
         if not len(whole):
             return np.insert(ids, first[1:], end[0]), first + np.arange(len(first))
