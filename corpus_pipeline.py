@@ -21,6 +21,8 @@ from verso.llm.tokens import tokenizer_json
 from verso.session import checkpoint_dir, cut
 
 END_ID = 2
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # runs of letters and digits in lower-case text
+SHORTEST_ITEM = 5
 MISFIT = 3.0  # natural log: n-grams on average 20 times less likely than in a typical document of the language
 
 
@@ -28,9 +30,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Documents in which a learned language is recognised, with at least even odds.
 
     Text in no learned language still resembles one of them most. So it must also fit that language
-    about as well as the documents labelled with it do.
+    about as well as the documents labelled with it do. Where no document has a label, no language is
+    known to tell them apart, and all stay.
     """
-    found = cut(identify(docs, train(docs)).join(docs.select("doc_id", "lang"), "doc_id"))
+    model = train(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
+    found = cut(identify(docs, model).join(docs.select("doc_id", "lang"), "doc_id"))
     typical = found.where("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("fit", 0.5).alias("typical"))
     found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).join(F.broadcast(typical), "lang_pred")
     return docs.join(found.where(F.col("fit") >= F.col("typical") - MISFIT), "doc_id", "left_semi")
@@ -38,8 +44,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that many sites share; one made of nothing else goes."""
-    cleaned = drop_boilerplate(docs).where("trim(text) <> ''").select("doc_id", F.col("text").alias("cleaned"))
-    return docs.join(cleaned, "doc_id").withColumn("text", F.col("cleaned")).select(*docs.columns)
+    cleaned = drop_boilerplate(docs).where("trim(text) <> ''").select("doc_id", "text")
+    return docs.drop("text").join(cleaned, "doc_id").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,9 +55,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that do not repeat a benchmark item for ten or more words."""
+    """Documents that repeat no benchmark item for ten words, nor a shorter one in full.
+
+    Items of fewer than five words say nothing about where a text comes from and are left out.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    clean = benchmark_matches(docs, benchmark).where("n_hit < 10")
+    telling = benchmark.where(F.regexp_count(F.lower("text"), F.lit(WORD)) >= SHORTEST_ITEM)
+    clean = benchmark_matches(docs, telling).where("n_hit = 0")
     return docs.join(clean, "doc_id", "left_semi")
 
 
