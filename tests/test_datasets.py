@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from verso.functions.csv_records import split_records
@@ -111,3 +112,64 @@ def test_files_set_by_one_commit_follow_each_other_by_path(spark):
     assert rows(feed.select("path", "previous_path", "fields", "copies")) == [
         ("d/v_a.csv", None, ["1"], 2), ("d/v_b.csv", "d/v_a.csv", ["1"], -1), ("d/v_b.csv", "d/v_a.csv", ["2"], 1),
     ]
+
+
+def _type(values: list[str]) -> str | None:
+    shapes = [("integer", r"-?[0-9]+"), ("number", r"-?[0-9]+(\.[0-9]+)?"), ("date", r"\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*"), ("text", r"(?s:.*)")]
+    return next(name for name, shape in shapes if all(re.fullmatch(shape, v) for v in values)) if values else None
+
+
+def _profile(records: list[list[str]]) -> list[tuple]:
+    """The profile of one file, column by column."""
+    if not records:
+        return []
+    (header, *rest), out = records, []
+    for at in range(max(map(len, records))):
+        values = [r[at] for r in rest if r[at : at + 1] not in ([], [""])]
+        kind = _type(values)
+        numbers = [float(v) for v in values] if kind in ("integer", "number") else [None]
+        name = header[at] if at < len(header) else None
+        out.append((at + 1, name, len(rest), len(rest) - len(values), len(set(values)), kind, min(numbers), max(numbers)))
+    return out
+
+
+def _random_files(seed: int) -> dict[str, list[list[str]]]:
+    """Made-up files with ragged records, repeated and missing column names and mixed types; one is empty, one only a header."""
+    r = random.Random(seed)
+    kinds = [["1", "-20", "007", ""], ["1", "2.50", "-0.5"], ["2024-1-2", " 2024-01-02 "], ["a", "1", "1.", "+1", "-", "１", "1\n"], [""]]
+    files = {}
+    for n in range(14):
+        header = [r.choice(["id", "id", "name", "Name", "day", ""]) for _ in range(r.randint(2, 5))]
+        columns = [r.choice(kinds) for _ in range(6)]
+        files[f"d/v_{n:02}.csv"] = [header, *([r.choice(c) for c in columns[: r.randint(2, 6)]] for _ in range(r.choice([1, 4, 9])))]
+    files["d/v_05.csv"], files["d/v_09.csv"] = [], [["id", "day"]]
+    return files
+
+
+def _csv(records: list[list[str]]) -> bytes:
+    return "\n".join(",".join(f'"{x}"' for x in r) for r in records).encode()
+
+
+def test_column_profiles_and_schema_changes(spark):
+    files = _random_files(3)
+    parsed = _published(spark, [{**{p: _csv(f) for p, f in files.items()}, "d/v_bad.csv": b'a"b'}]).where("target_id = 1").cache()
+    profiles = {p: _profile(f) for p, f in files.items()}
+    assert rows(D.profile_columns(parsed)) == sorted(((1, p, *c) for p, cs in profiles.items() for c in cs), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    def named(path):
+        seen, out = Counter(), {}
+        for position, name, *_, kind, _, _ in profiles[path]:
+            if name is not None:
+                seen[name] += 1
+                out[name, seen[name]] = (position, kind)
+        return out
+
+    expected = set()
+    for previous, path in zip(files, list(files)[1:]):
+        old, new = named(previous), named(path)
+        for key in old | new:
+            (p0, t0), (p1, t1) = old.get(key, (None, None)), new.get(key, (None, None))
+            if p0 != p1 or (t0 and t1 and t0 != t1):
+                expected.add((1, path, previous, *key, p0, p1, t0, t1))
+    found = [tuple(x) for x in D.schema_changes(parsed).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 20

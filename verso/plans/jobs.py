@@ -552,6 +552,16 @@ def dataset_change_feed(spark: SparkSession, d: str) -> DataFrame:
     return datasets.change_feed(_parsed_files(spark, d))
 
 
+def dataset_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Type, range, missing and distinct values of every column of every published data file."""
+    return datasets.profile_columns(_parsed_files(spark, d))
+
+
+def dataset_schema_changes(spark: SparkSession, d: str) -> DataFrame:
+    """How the columns of each published version differ from those of the version before."""
+    return datasets.schema_changes(_parsed_files(spark, d))
+
+
 # Publishing.
 
 def _ingest_inputs(spark: SparkSession, d: str):
