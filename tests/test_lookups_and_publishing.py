@@ -9,7 +9,7 @@ import pytest
 
 from verso.operators.history import Ancestry, snapshot
 from verso.plans import jobs
-from verso.plans.ingest import ingest
+from verso.plans.ingest import ingest, propose_datasets
 from verso.sources import history_log
 from verso.sources.tables import SCHEMAS, History, read_raw, read_table
 from verso.streaming import jobs as streams
@@ -120,6 +120,39 @@ def test_pointers_and_one_commit_per_target(spark, folder, tmp_path):
     assert files == {**{p: sha(b) for p, b in FILES.items()}, "d/v_2024_1_2.csv": sha(b"two"), "d/latest.json": sha(pointer.encode())}
 
 
+def test_new_files_are_proposed_once(spark, folder, tmp_path):
+    start, responses, targets = History.load(spark, folder), read_raw(spark, folder, "catalog_responses"), read_table(spark, folder, "ingest_targets")
+    downloads = read_raw(spark, folder, "data_payloads")
+
+    def run(before, downloads):
+        """The outcome per target, and the history with it as stored."""
+        after, result = propose_datasets(before, Ancestry.of(before), responses, downloads, targets)
+        found = {x.target_id: tuple(x)[1:-1] for x in result.collect()}
+        history_log.append(after, str(tmp_path / "log"))
+        return found, history_log.read(start, str(tmp_path / "log"))
+
+    missing = ("NOT_FOUND", "r", "none", None, None, None, None)
+    first, h = run(start, downloads)
+    assert first == {1: ("PROPOSED", "r", "main", "datasets-1-1", 1, "v_2024_1_2.csv", 1), 2: missing}
+    second, h = run(h, downloads)
+    assert second == {1: ("ALREADY_PROPOSED", "r", "main", None, None, None, None), 2: missing}
+    # A download that works later is proposed on its own.
+    late = spark.createDataFrame([("http://x.test/3.csv", at(3), 200, b"three")], downloads.schema)
+    third, h = run(h, downloads.unionByName(late))
+    assert third == {1: ("PROPOSED", "r", "main", "datasets-1-2", 1, "v_2024_01_03.csv", 2), 2: missing}
+    trees = {}
+    for x in snapshot(h).collect():
+        trees.setdefault(x.ref, {})[x.path] = x.blob_sha
+    base = {p: sha(b) for p, b in FILES.items()}
+    pointer = lambda name: sha(('{"f": "%s", "g": "$filename"}' % name).encode())
+    assert trees["refs/heads/main"] == base
+    assert trees["refs/heads/datasets-1-1"] == {**base, "d/v_2024_1_2.csv": sha(b"two"), "d/latest.json": pointer("v_2024_1_2.csv")}
+    assert trees["refs/heads/datasets-1-2"] == {**base, "d/v_2024_01_03.csv": sha(b"three"), "d/latest.json": pointer("v_2024_01_03.csv")}
+    assert {(x.number, x.head_branch, x.base_branch, x.base_sha, x.state) for x in h.pull_requests.collect()} == {
+        (1, "datasets-1-1", "main", SECOND, "open"), (2, "datasets-1-2", "main", SECOND, "open"),
+    }
+
+
 def test_lookups(spark, folder):
     listed = {}
     for x in jobs.list_dir(spark, folder).collect():

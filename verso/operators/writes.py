@@ -432,7 +432,8 @@ def delete_branches(h: History, requests: DataFrame) -> tuple[History, DataFrame
     return h.add(refs=_deleted(final.where(F.col("status") == OK))), final.select("request_id", "status")
 
 
-def _number_prs(h: History, ok: DataFrame) -> DataFrame:
+def number_pull_requests(h: History, ok: DataFrame) -> DataFrame:
+    """Add ``number``: each repository counts on from its greatest, in the order of ``request_id``."""
     top = h.pull_requests.groupBy("repo").agg(F.max("number").alias("top"))
     w = Window.partitionBy("repo").orderBy("request_id")
     return ok.join(top, "repo", "left").withColumn(
@@ -440,7 +441,8 @@ def _number_prs(h: History, ok: DataFrame) -> DataFrame:
     )
 
 
-def _pr_rows(numbered: DataFrame) -> DataFrame:
+def pull_request_rows(numbered: DataFrame) -> DataFrame:
+    """Rows of open pull requests from ``branch`` into ``base_branch`` of the same repository."""
     return numbered.select(
         "repo", "number", F.col("repo").alias("head_repo"), F.col("branch").alias("head_branch"), "head_sha",
         "base_branch", F.col("base_head_sha").alias("base_sha"), "title", F.lit("open").alias("state"),
@@ -451,9 +453,9 @@ def _pr_rows(numbered: DataFrame) -> DataFrame:
 def open_pull_requests(h: History, requests: DataFrame) -> tuple[History, DataFrame]:
     reqs = requests.where(F.col("action") == "open_pull_request").withColumn("base_branch", F.coalesce("base_branch", F.lit("main")))
     final = stored(finalize(check_pull_requests(h, reqs), _pr_keys(reqs)))
-    numbered = stored(_number_prs(h, final.where(F.col("status") == OK)))
+    numbered = stored(number_pull_requests(h, final.where(F.col("status") == OK)))
     result = final.select("request_id", "status", "repo").join(numbered.select("request_id", "number"), "request_id", "left")
-    return h.add(pull_requests=_pr_rows(numbered)), result
+    return h.add(pull_requests=pull_request_rows(numbered)), result
 
 
 def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tuple[History, DataFrame]:
@@ -487,8 +489,8 @@ def apply_write_requests(h: History, anc: Ancestry, requests: DataFrame) -> tupl
         F.col("requested_at").alias("updated_at"),
     )
     deleted = _deleted(branches.join(ok_ids, "request_id", "left_semi").where(F.col("action") == "delete_branch"))
-    numbered = stored(_number_prs(h, prs.join(ok_ids, "request_id", "left_semi")))
-    h3 = h2.add(refs=created.unionByName(deleted), pull_requests=_pr_rows(numbered))
+    numbered = stored(number_pull_requests(h, prs.join(ok_ids, "request_id", "left_semi")))
+    h3 = h2.add(refs=created.unionByName(deleted), pull_requests=pull_request_rows(numbered))
     return h3, status.select("request_id", "action", "status")
 
 

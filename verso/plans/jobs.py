@@ -585,6 +585,13 @@ def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
     return _publish(new_h, result, "publish_datasets")
 
 
+def propose_datasets(spark: SparkSession, d: str) -> DataFrame:
+    from .ingest import propose_datasets as run
+
+    new_h, result = run(*_ingest_inputs(spark, d))
+    return _publish(new_h, result, "propose_datasets")
+
+
 def refresh_published_files(spark: SparkSession, d: str) -> DataFrame:
     from .ingest import refresh_published_files as run
 
