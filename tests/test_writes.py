@@ -101,3 +101,16 @@ def test_mixed_batch_conflicts_across_actions(spark):
     assert {r.request_id: r.status for r in res.collect()} == {1: "OK", 2: "CONFLICT", 3: "OK", 4: "NOT_FOUND", 5: "INVALID_REQUEST"}
     assert set(_tree(h2)) == {"f.txt", "g.txt"}
     assert set(_tree(h2, "dev")) == {"f.txt"}
+
+
+def test_checked_requests_are_read_from_a_table(spark):
+    h = history(spark, {"a.txt": b"1"})
+    reqs = requests(spark, [
+        {"action": "create_file", "branch": "main", "path": "b.txt", "content": b"2"},
+        {"action": "commit_files", "branch": "main", "files": [("c.txt", "upsert", b"3")]},
+    ])
+    anc = H.Ancestry.of(h)
+    for check in (W.check_single_files, W.check_commit_files):
+        checked = check(h, anc, reqs).requests
+        assert "Join" not in checked._jdf.queryExecution().optimizedPlan().toString()
+        assert [r.status for r in checked.collect()] == [None]
