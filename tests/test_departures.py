@@ -28,6 +28,12 @@ def test_empty_results_are_read_back_with_their_types(spark):
     assert dict(kept.dtypes)["target_id"] == "bigint" and kept.count() == 3
 
 
+def test_partitioned_tables_have_one_small_file_per_value(spark):
+    rows = spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 40).cast("string").alias("repo"))
+    kept = _persist(rows, "many_repos", "repo")
+    assert len(kept.inputFiles()) == 40 and kept.distinct().count() == 4000
+
+
 def test_rejections_name_the_resources(spark):
     csv = lambda name, date: {"url": f"{name}.csv", "data_last_updated": date}
     bodies = [
