@@ -6,10 +6,12 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import WORD, lower, made_up_texts, table
-from verso.llm.byte_dedup import drop_repeated_bytes
+from verso.llm import byte_dedup
+from verso.llm.byte_dedup import drop_repeated_bytes, repeated_windows
 from verso.llm.components import components
 from verso.llm.exact_dedup import exact_duplicates
 from verso.llm.line_dedup import drop_boilerplate
@@ -77,6 +79,20 @@ def test_repeated_bytes(docs, texts):
             len(t), len(gone[i]), spans, kept)
 
 
+def test_only_recurring_text_is_sorted(monkeypatch):
+    r = random.Random(3)
+    noise = lambda n: bytes(r.choices(b"abcdefgh ", k=n))
+    passage, sorted_sizes = noise(130), []
+    suffix_order = byte_dedup.suffix_order
+    monkeypatch.setattr(byte_dedup, "suffix_order", lambda s, depth: sorted_sizes.append(len(s)) or suffix_order(s, depth))
+    around = [bytes([128 + i]) for i in range(50)]  # no two copies go on alike
+    pieces = [noise(110) + x + passage + x + noise(i) for i, x in enumerate(around)] + [noise(500) for _ in range(50)]
+    start, end = repeated_windows(pieces, 100)
+    at = np.cumsum([0, *map(len, pieces)])
+    assert sorted(zip(start, end)) == [(at[i] + 111, at[i] + 241) for i in range(1, 50)]
+    assert sum(sorted_sizes) < 200
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, t in texts.items():

@@ -7,7 +7,9 @@ with one anchor that follow each other form a context. Spark groups contexts by
 * an anchor with one context has no repeats;
 * of identical contexts, all but the earliest are repeats from end to end;
 * different contexts under one anchor may share some windows. Only their text is gathered, in
-  shards, where a Burrows-Wheeler transform tells which suffixes share at least 100 bytes.
+  shards. There, stretches whose windows do not recur are set aside, and of identical stretches all but
+  the earliest are repeats. Of the rest, a Burrows-Wheeler transform tells which suffixes share at least
+  100 bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from verso.session import cut
 
 BYTE_HASH = mix(np.arange(1, 257, dtype=U64))
 STEP = 0xC2B2AE3D27D4EB4F
+CHUNK = 4 << 20  # bytes of text that are compared at once, where anchors allow
 
 
 def shared_prefix_borders(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -62,6 +65,52 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def recurring_stretches(text: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of ``length`` bytes recur, by their hash: first window and number of windows of each stretch.
+
+    Piece i of ``text`` has ``count[i]`` windows, from ``first[i]`` on.
+    """
+    at = ranges(first, count)
+    hashes = mix(rolling_hash(BYTE_HASH[text], length))[at]
+    order = np.argsort(hashes)
+    equal = np.diff(hashes[order]) == 0
+    again = np.sort(order[np.append(equal, False) | np.append(False, equal)])
+    piece = np.repeat(np.arange(len(first)), count)[again]
+    new = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(piece, prepend=-1) != 0))
+    return at[again[new]], np.diff(np.append(new, len(again)))
+
+
+def repeated_windows(text: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of the joined ``text`` in which every string of ``length`` bytes occurs earlier too.
+
+    A string lies within one piece. Pieces are given in order, with at least ``length`` bytes each.
+    """
+    data = np.frombuffer(b"".join(text), np.uint8)
+    sizes = np.array([len(t) for t in text])
+    begin, count = recurring_stretches(data, np.cumsum(sizes) - sizes, sizes - length + 1, length)
+    known: set[bytes] = set()
+    new = np.zeros(len(begin), dtype=bool)
+    parts = []
+    for i, (a, b) in enumerate(zip(begin.tolist(), (begin + count + length - 1).tolist())):
+        part = data[a:b].tobytes()
+        if part not in known:
+            known.add(part)
+            parts.append(part)
+            new[i] = True
+    start, end = begin[~new], (begin + count)[~new] + length - 1
+    if not parts:
+        return start, end
+    begin, count = begin[new], count[new]
+    symbols = np.frombuffer(b"\xff".join(parts) + b"\xff", np.uint8).astype(np.int64) + 1  # no UTF-8 text has byte 255
+    symbols = np.append(symbols, 0)
+    order = suffix_order(symbols, depth=length)
+    group = np.empty(len(symbols), dtype=np.int64)
+    group[order] = np.cumsum(shared_prefix_borders(symbols, order, length))
+    again = ~first_seen(group[ranges(np.cumsum(count + length) - count - length, count)])
+    found = ranges(begin, count)[again]
+    return np.append(start, found), np.append(end, found + length)
+
+
 def _contexts(docs: DataFrame, length: int, gram: int, buckets: int) -> DataFrame:
     """Packed entries: contexts with the hash of their anchor and of their bytes."""
 
@@ -140,32 +189,33 @@ def repeated_bytes(docs: DataFrame, length: int, gram: int = 32) -> DataFrame:
                 begin, size = at[new], np.diff(np.append(new, len(at)))
                 text = [block.data[a:b].tobytes() for a, b in zip(begin, begin + size + length - 1)]
                 yield pa.record_batch(
-                    [pa.array((anchors[new] % U64(buckets)).astype(np.int32)), pa.array(block.ids[doc[new]]),
-                     pa.array(begin - block.offsets[doc[new]]), pa.array(text, pa.binary())],
-                    names=["shard", "doc_id", "start", "text"],
+                    [pa.array((anchors[new] % U64(buckets)).astype(np.int32)), pa.array(anchors[new].view(np.int64)),
+                     pa.array(block.ids[doc[new]]), pa.array(begin - block.offsets[doc[new]]), pa.array(text, pa.binary())],
+                    names=["shard", "anchor", "doc_id", "start", "text"],
                 )
 
     def compare(table: pa.Table) -> pa.Table:
-        """Strings of a shard that start earlier in it too."""
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
-        text = table.column("text").to_pylist()
-        symbols = np.frombuffer(b"\xff".join(text) + b"\xff", np.uint8).astype(np.int64) + 1  # no UTF-8 text has byte 255
-        symbols = np.append(symbols, 0)
-        order = suffix_order(symbols, depth=length)
-        group = np.empty(len(symbols), dtype=np.int64)
-        group[order] = np.cumsum(shared_prefix_borders(symbols, order, length))
-        sizes = np.array([len(t) for t in text])
-        count = sizes - length + 1
-        at = ranges(np.cumsum(sizes + 1) - sizes - 1, count)
-        again = ~first_seen(group[at])
-        doc = np.repeat(table.column("doc_id").to_numpy(), count)[again]
-        start = ranges(table.column("start").to_numpy(), count)[again]
-        return pa.Table.from_batches([span_rows(doc, start, start + length)])
+        """Strings of a shard that start earlier in it too; equal ones have the same anchor."""
+        table = table.sort_by([(c, "ascending") for c in ("anchor", "doc_id", "start")])
+        anchor, doc, start = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "start"))
+        ends = np.cumsum(pa.compute.binary_length(table.column("text")).to_numpy().astype(np.int64))
+        borders = np.flatnonzero(np.diff(anchor)) + 1
+        # The last border of each chunk; an anchor with more text than that is a chunk of its own.
+        borders = borders[np.diff(ends[borders - 1] // CHUNK, append=-1) != 0]
+        found = [span_rows(doc[:0], start[:0], start[:0])]
+        for a, b in zip([0, *borders.tolist()], [*borders.tolist(), len(doc)]):
+            text = table.column("text")[a:b].to_pylist()
+            low, high = repeated_windows(text, length)
+            first = np.cumsum([0, *map(len, text)])
+            piece = np.searchsorted(first, low, side="right") - 1
+            shift = start[a:b][piece] - first[piece]
+            found.append(span_rows(doc[a:b][piece], low + shift, high + shift))
+        return pa.Table.from_batches(found)
 
     packed = _contexts(docs, length, gram, buckets)
     settled = cut(packed.groupBy("bucket").applyInArrow(settle, f"{SPANS}, kind int"))
     wanted = with_spans(docs, settled.where("kind = 1").select("doc_id", "spans"))
-    shards = wanted.mapInArrow(open_text, "shard int, doc_id long, start long, text binary")
+    shards = wanted.mapInArrow(open_text, "shard int, anchor long, doc_id long, start long, text binary")
     compared = shards.groupBy("shard").applyInArrow(compare, SPANS)
     return settled.where("kind = 0").select("doc_id", "spans").unionAll(compared)
 
