@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,3 +95,10 @@ def test_resolution_matches_python_walk(spark, medium):
         for r in catalog.resolve_sources(read_table(spark, medium, "catalog_responses", dedupe=False)).collect()
     }
     assert got == expected
+
+
+def test_numeric_dates_are_found_by_plain_text_first():
+    field = '"data_last_updated"'
+    assert catalog.NUMERIC_DATE.startswith(field)
+    assert re.search(catalog.NUMERIC_DATE, f'{{{field}: 1.50}}').group(1) == "1.50"
+    assert re.search(catalog.NUMERIC_DATE, f'\\{field}: 7,') is None
