@@ -180,3 +180,13 @@ def test_patterns_fill_sequences():
     # No two lengths over half a sequence fit into one.
     least = max(int((histogram * np.arange(1025)).sum()) / 1024, int(histogram[513:].sum()))
     assert sum(times for _, times in plan) <= 1.005 * least
+
+
+def test_language_counts_reach_the_driver_once(spark, monkeypatch):
+    rows = [(i, text, lang) for i in range(60) for text, lang in [("der hund und die katze", "de"), ("the dog and the cat", "en")]]
+    docs, sent = spark.createDataFrame(rows, "doc_id long, text string, lang string"), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: sent.append(collect(df)) or sent[-1])
+    model = train(docs)
+    assert model.languages == ["de", "en"] and np.allclose(np.exp(model.log_prior), 0.5)
+    assert [len(x) for x in sent if x and "counts" in x[0]] == [2]

@@ -16,7 +16,7 @@ from verso.llm.arrays import Texts, blocks
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 UNKNOWN = "und"
-TASKS = 16  # that count the training sample; each sends one row per language to the driver
+TASKS = 16  # that count the training sample; each gives one row per language
 
 
 @lru_cache(maxsize=1)
@@ -88,7 +88,7 @@ def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.1) -
     """Fit the model on a sample of about ``max_docs`` documents that have both ``text`` and ``lang``.
 
     The sample is chosen by a hash of ``doc_id``, so it is the same in every run. Counting happens
-    in Spark; one small matrix per task and language reaches the driver.
+    in Spark; one row of counts per language reaches the driver.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     total = labelled.where("lang IS NOT NULL").count()
@@ -113,11 +113,14 @@ def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.1) -
                 names=["lang", "docs", "counts"],
             )
 
-    counts: dict[str, np.ndarray] = {}
-    docs: dict[str, int] = {}
-    for row in usable.repartition(TASKS).mapInArrow(count, "lang string, docs long, counts binary").collect():
-        counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], "<i8")
-        docs[row["lang"]] = docs.get(row["lang"], 0) + row["docs"]
+    def add_up(table: pa.Table) -> pa.Table:
+        found = sum(np.frombuffer(x.as_buffer(), "<i8") for x in table.column("counts"))
+        return pa.table({"lang": table.column("lang")[:1], "docs": [pa.compute.sum(table.column("docs")).as_py()], "counts": [found.tobytes()]})
+
+    schema = "lang string, docs long, counts binary"
+    found = usable.repartition(TASKS).mapInArrow(count, schema).groupBy("lang").applyInArrow(add_up, schema).collect()
+    counts = {row["lang"]: np.frombuffer(row["counts"], "<i8") for row in found}
+    docs = {row["lang"]: row["docs"] for row in found}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1))
