@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import WORD, lower, made_up_texts, table
-from verso.llm import byte_dedup
+from verso.llm import byte_dedup, shingle_join
 from verso.llm.byte_dedup import drop_repeated_bytes, repeated_windows
 from verso.llm.components import components
 from verso.llm.exact_dedup import exact_duplicates
@@ -110,6 +110,22 @@ def test_near_duplicates(docs, texts):
     assert {i: tuple(r) for i, r in found.items()} == {i: (i, len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("size", [10_000, 70])
+def test_near_copies_return_fewer_links_than_pairs(spark, size):
+    # Made up: 200 copies of one text with a word changed in each, all still apart, and one unlike them.
+    words = [f"word{k}" for k in range(100)]
+    texts = [" ".join([*words[: i // 2], f"edit{i}", *words[i // 2 + 1 :]]) for i in range(200)]
+    texts.append(" ".join(f"other{k}" for k in range(100)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = shingle_join._signatures(docs, 5).withColumnRenamed("doc_id", "id").cache()
+    members = signed.selectExpr("explode(keys) AS key", "id", "id AS component", "n_shingles")
+    undecided = shingle_join._undecided_in_tiles(members, signed.select("id", "bits"), 75, size)
+    links = shingle_join._links_between(undecided, shingle_join._sets(docs, docs.select("doc_id"), 5), 75).cache()
+    assert dict(components(links).collect()) == {i: 0 for i in range(200)}
+    assert links.distinct().count() < 200 * 199 / 2 / 4
+    assert links.count() < members.count() or size < 200
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 400), (7, 7)], "a long, b long")
     assert dict(components(edges).collect()) == {**{i: 0 for i in range(101)}, 400: 400, 500: 400}

@@ -11,7 +11,8 @@ that share a key are compared, and then only within a tile of similar set sizes:
    without listing their pairs.
 4. In tiles, pairs that are still apart are tried. A bitmap per set bounds their overlap from
    above: every bit in which two bitmaps differ stands for a shingle that only one of them has.
-5. Pairs that pass are decided by intersecting the sorted sets.
+5. Documents with a pair that passes meet once more in their tile, with their sets. Pairs are decided
+   there and never listed: a tile returns only the links that join its components.
 """
 
 from __future__ import annotations
@@ -114,11 +115,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(decide, "a long, b long")
 
 
-def _pairs_in_tiles(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a key and may overlap enough.
+def _undecided_in_tiles(members: DataFrame, bits: DataFrame, percent: int, size: int = 10_000) -> DataFrame:
+    """Documents that may overlap enough with one of another component that shares a key, by tile.
 
     ``members`` has ``key, id, component, n_shingles``, and ``bits`` the bitmap of each ``id``. A tile holds one key and one band of
-    set sizes, with the next larger band as guests; sizes further apart cannot reach the threshold.
+    set sizes, with the next larger band as guests; sizes further apart cannot reach the threshold. Returns ``tile, low, high, id,
+    component``: tiles are dealt into pairs of blocks (``low``, ``high``) of ``size`` documents, and a document stands in
+    those where it has a partner.
     """
     band = F.floor(F.log(F.col("n_shingles") / F.lit(1.0)) / F.log(F.lit(100.0 / percent)) + F.lit(1e-9)).cast("long")
     tiles = members.withColumn("band", band).withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -136,27 +139,61 @@ def _pairs_in_tiles(members: DataFrame, bits: DataFrame, percent: int) -> DataFr
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), "<u8").reshape(len(tile), -1)
         order = np.lexsort((n, guest, tile))
         tile, n, guest, part, doc, bits = (x[order] for x in (tile, n, guest, part, doc, bits))
-        found, left, step = [np.zeros((0, 2), np.int64)], np.flatnonzero(guest == 0), 1
+        block = (np.arange(len(tile)) - np.searchsorted(tile, tile)) // size
+        partner = np.zeros((len(tile), int(block.max()) + 1), dtype=bool)  # in which blocks of its tile a document has one
+        left, step = np.flatnonzero(guest == 0), 1
         while True:  # each document with the one `step` places further on in its tile
             left = left[left + step < len(tile)]
             left = left[tile[left] == tile[left + step]]
             if not len(left):
                 break
             for a in np.array_split(left, -(-len(left) // 100_000)):
-                b = a + step
-                a = a[part[a] != part[b]]
+                a = a[part[a] != part[a + step]]
                 b = a + step
                 apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
                 # overlap <= (n_a + n_b - apart) / 2, and it must reach percent of the union
                 ok = (100 + percent) * (n[a] + n[b] - apart) >= 2 * percent * (n[a] + n[b])
-                pairs = np.stack([doc[a[ok]], doc[b[ok]]], axis=1)
-                found.append(np.sort(pairs, axis=1))
+                partner[a[ok], block[b[ok]]] = True
+                partner[b[ok], block[a[ok]]] = True
             step += 1
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        row, other = np.nonzero(partner)
+        low, high = np.minimum(block[row], other), np.maximum(block[row], other)
+        return pa.table({"tile": tile[row], "low": low, "high": high, "id": doc[row], "component": part[row]})
 
     rows = tiles.select(bucket, "tile", "id", "component", "n_shingles", "guest", "bits")
-    return rows.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    return rows.groupBy("bucket").applyInArrow(compare, "tile long, low long, high long, id long, component long")
+
+
+def _links_between(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of each tile wherever two of their sets overlap enough.
+
+    Sets are compared where they meet, and only links that join two components are returned. So there are fewer
+    links than documents, however many pairs there were to compare.
+    """
+
+    def join(table: pa.Table) -> pa.Table:
+        doc, part = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+        shingles = [np.frombuffer(v.as_buffer(), "<u8") for v in table.column("shingles")]
+        n = np.array([len(s) for s in shingles])
+        start = np.cumsum(n) - n
+        words, place = np.unique(np.concatenate(shingles), return_inverse=True)
+        names, count = np.unique(part, return_counts=True)
+        links = []
+        # Of two components, one is not the largest: its documents are compared with all others.
+        for i in np.flatnonzero(part != names[count.argmax()]).tolist():
+            if (part == part[i]).all():
+                break
+            mine = np.zeros(len(words), dtype=bool)
+            mine[place[start[i] : start[i] + n[i]]] = True
+            both = np.add.reduceat(mine[place], start, dtype=np.int64)
+            near = np.flatnonzero((100 * both >= percent * (n[i] + n - both)) & (part != part[i]))
+            joined, first = np.unique(part[near], return_index=True)
+            links += [(doc[i], doc[j]) for j in near[first].tolist()]
+            part[np.isin(part, joined)] = part[i]
+        found = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return undecided.join(sets, "id").groupBy("tile", "low", "high").applyInArrow(join, "a long, b long")
 
 
 def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
@@ -212,7 +249,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         .join(lead.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
         .select("key", "id", F.coalesce("found", "id").alias("component"), "n_shingles")
     )
-    more = _linked(_pairs_in_tiles(members, lead.select(F.col("doc_id").alias("id"), "bits"), percent), sets, percent)
+    undecided = _undecided_in_tiles(members, lead.select(F.col("doc_id").alias("id"), "bits"), percent)
+    more = _links_between(undecided, sets, percent)
     joined = components(_joined(found, more))
     joined = same.join(joined, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", *digest).join(joined, digest, "left").select(
