@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from tests.builders import T0, history, person, sha
+from tests.builders import T0, history, person, requests, sha
 from verso.operators import history as H
+from verso.operators import writes as W
 from verso.sources.tables import SCHEMAS
 
 REPO = "acme/data"
@@ -72,3 +73,18 @@ def test_directory_listings_at_every_commit(spark, forked):
         want |= rows or {(i, "NOT_FOUND", None, None, None, None, None)}
     got = [tuple(r) for r in H.list_dir(h, lookups, anc).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_change_sets_that_leave_a_file_beside_its_directory(spark, forked, monkeypatch):
+    """Judged by the paths that a request names, without the whole tree of its branch."""
+    monkeypatch.setattr(W, "tree_at", None)
+    h, anc, trees = forked
+    sets = [[("new", "upsert", b"1")], [("a", "delete", None)], [("b", "upsert", b"1")], [("b", "upsert", b"1"), ("b/x", "delete", None)]]
+    rows = [(f"b{i}", files) for i in range(40) for files in sets]
+    checked = W.check_commit_files(h, anc, requests(spark, [{"action": "commit_files", "branch": b, "files": f} for b, f in rows])).requests
+    want = {}
+    for n, (branch, files) in enumerate(rows, 1):
+        left = set(trees[f"{int(branch[1:]):040d}"]) - {p for p, op, _ in files if op == "delete"}
+        left |= {p for p, op, _ in files if op == "upsert"}
+        want[n] = "INVALID_REQUEST" if any(q.startswith(p + "/") for p in left for q in left) else None
+    assert {r.request_id: r.status for r in checked.collect()} == want and len(set(want.values())) == 2
